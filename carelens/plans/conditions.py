@@ -17,7 +17,8 @@ from carelens.operators.stats import box_stats
 from carelens.plans.common import dbl, patients_with_age, pct, top_k, visits
 from carelens.sources.tables import open_tables
 
-ACTIVE = F.col("stop").isNull()
+def _active():
+    return F.col("stop").isNull()
 
 
 def _patient_count(t) -> DataFrame:
@@ -44,7 +45,7 @@ FROM conditions GROUP BY 1 ORDER BY diagnosis_count DESC, description ASC NULLS
 def condition_status(spark: SparkSession, source) -> DataFrame:
     """Records and patients of open (no stop date) against resolved conditions."""
     t = open_tables(spark, source)
-    return t.conditions.groupBy(F.when(ACTIVE, "Active/Chronic").otherwise("Resolved").alias("status")).agg(
+    return t.conditions.groupBy(F.when(_active(), "Active/Chronic").otherwise("Resolved").alias("status")).agg(
         F.count(F.lit(1)).alias("condition_count"), F.countDistinct("patient").alias("unique_patients"))
 
 
@@ -115,7 +116,7 @@ ORDER BY total_cost DESC NULLS LAST, description ASC NULLS LAST LIMIT 20
 def active_prevalence(spark: SparkSession, source, min_patients: int = 10, k: int = 20) -> DataFrame:
     """Prevalence of still-active conditions among those with ``min_patients`` or more."""
     t = open_tables(spark, source)
-    agg = t.conditions.where(ACTIVE).groupBy("description").agg(F.countDistinct("patient").alias("patient_count"))
+    agg = t.conditions.where(_active()).groupBy("description").agg(F.countDistinct("patient").alias("patient_count"))
     top = top_k(agg.where(F.col("patient_count") >= min_patients), k, F.desc("patient_count"), F.asc_nulls_last("description"))
     return top.crossJoin(_patient_count(t)).select("description", "patient_count", pct("patient_count", "_pop").alias("prevalence_pct"))
 
@@ -136,10 +137,10 @@ def chronic_summary(spark: SparkSession, source, k: int = 10) -> DataFrame:
     c = t.conditions.withColumn("_chronic", F.coalesce(is_chronic(), F.lit(False)))
     cat = c.groupBy(F.when(F.col("_chronic"), "Chronic").otherwise("Acute/Resolved").alias("label")).agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("patient").alias("unique_patients"),
-        F.count_if(ACTIVE).alias("active"))
+        F.count_if(_active()).alias("active"))
     cat = cat.withColumn("record_pct", pct(F.col("records"), F.sum("records").over(Window.partitionBy(F.lit(0)))))
     top = c.where("_chronic").groupBy(F.col("description").alias("label")).agg(
-        F.count(F.lit(1)).alias("records"), F.countDistinct("patient").alias("unique_patients"), F.count_if(ACTIVE).alias("active"))
+        F.count(F.lit(1)).alias("records"), F.countDistinct("patient").alias("unique_patients"), F.count_if(_active()).alias("active"))
     top = top_k(top, k, F.desc("unique_patients"), F.asc("label"))
     return cat.select(F.lit("category").alias("part"), "label", "records", "unique_patients", "active", "record_pct").unionByName(
         top.select(F.lit("top_chronic").alias("part"), "label", "records", "unique_patients", "active",
@@ -167,7 +168,7 @@ def comorbidity_pairs(spark: SparkSession, source, min_patients: int = 20, k: in
     patient's distinct active descriptions, not by their row count.
     """
     t = open_tables(spark, source)
-    d = t.conditions.where(ACTIVE & F.col("description").isNotNull()).select("patient", "description").distinct()
+    d = t.conditions.where(_active() & F.col("description").isNotNull()).select("patient", "description").distinct()
     frequent = d.groupBy("description").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_patients).select("description")
     d = d.join(frequent, "description", "left_semi")
     a = d.select("patient", F.col("description").alias("condition_1"))
@@ -250,7 +251,7 @@ FROM conditions c JOIN patients p ON p.id = c.patient WHERE lower(c.description)
 def risk_tiers(spark: SparkSession, source, min_chronic: int = 3, k: int = 25) -> DataFrame:
     """Patients with ``min_chronic`` or more active condition codes, with visits, cost and a tier."""
     t = open_tables(spark, source)
-    c = t.conditions.where(ACTIVE).groupBy("patient").agg(F.countDistinct("code").alias("chronic_conditions"))
+    c = t.conditions.where(_active()).groupBy("patient").agg(F.countDistinct("code").alias("chronic_conditions"))
     v = visits(t).groupBy("patient").agg(
         F.count(F.lit(1)).alias("total_encounters"), F.count_if(F.col("encounterclass") == "emergency").alias("ed_visits"),
         F.sum("total_claim_cost").alias("total_cost"))

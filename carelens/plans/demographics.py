@@ -18,7 +18,8 @@ from carelens.operators.stats import (
 from carelens.plans.common import dbl, patients_with_age, pct, ratio, top_k, visits
 from carelens.sources.tables import open_tables
 
-ALIVE = F.col("deathdate").isNull()
+def _alive():
+    return F.col("deathdate").isNull()
 
 
 def _vital(col="deathdate"):
@@ -30,7 +31,7 @@ def population_summary(spark: SparkSession, source) -> DataFrame:
     t = open_tables(spark, source)
     p = patients_with_age(t)
     agg = p.agg(
-        F.count(F.lit(1)).alias("total_patients"), F.count_if(ALIVE).alias("alive"), F.count_if(~ALIVE).alias("deceased"),
+        F.count(F.lit(1)).alias("total_patients"), F.count_if(_alive()).alias("alive"), F.count_if(~_alive()).alias("deceased"),
         F.min("age").alias("age_min"), F.max("age").alias("age_max"), F.avg("age").alias("age_mean"),
         F.stddev_samp("age").alias("age_std"), F.countDistinct("state").alias("distinct_states"),
         F.countDistinct("county").alias("distinct_counties"), F.countDistinct("city").alias("distinct_cities"))
@@ -131,7 +132,7 @@ ORDER BY patient_count DESC, city ASC NULLS LAST, state ASC NULLS LAST LIMIT 10
 def age_at_death(spark: SparkSession, source, bins: int = 20) -> DataFrame:
     """Count, median and histogram of age at death among the deceased."""
     t = open_tables(spark, source)
-    d = t.patients.where(~ALIVE).select(day_age("birthdate", "deathdate").alias("age"))
+    d = t.patients.where(~_alive()).select(day_age("birthdate", "deathdate").alias("age"))
     h = histogram(d, "age", bins)
     stats = d.agg(F.count(F.lit(1)).alias("deceased")).crossJoin(percentiles(d, "age", {"median_age": 0.5}))
     return h.crossJoin(stats).select("bin", "bin_lo", "bin_hi", F.col("count").alias("patients"), "deceased", "median_age")
@@ -143,7 +144,7 @@ def mortality_rate(spark: SparkSession, source) -> DataFrame:
     p = patients_with_age(t)
 
     def agg(df, keys):
-        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("total"), F.count_if(~ALIVE).alias("deceased"))
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("total"), F.count_if(~_alive()).alias("deceased"))
 
     g = p.where(F.col("age_group").isNotNull())
     r = p.where(F.col("race").isNotNull())
@@ -295,7 +296,7 @@ def cost_cohorts(spark: SparkSession, source) -> DataFrame:
     mortality, and gender and race mix of each cohort."""
     t = open_tables(spark, source)
     c = _cohorts(t)
-    size = c.groupBy("cohort").agg(F.count(F.lit(1)).alias("patients"), pct(F.count_if(~ALIVE), F.count(F.lit(1))).alias("mortality_rate"))
+    size = c.groupBy("cohort").agg(F.count(F.lit(1)).alias("patients"), pct(F.count_if(~_alive()), F.count(F.lit(1))).alias("mortality_rate"))
     med = percentiles(c, "age", {"median_age": 0.5}, ["cohort"])
     allrows = size.join(med, "cohort", "left").select(
         "cohort", F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value"), "patients",
@@ -451,7 +452,7 @@ def demographics_summary(spark: SparkSession, source) -> DataFrame:
     g = p.where(F.col("age_group").isNotNull())
     cells = g.groupBy("age_group", "gender", "race").agg(
         F.count(F.lit(1)).alias("patient_count"), F.avg("age").alias("avg_age"),
-        pct(F.count_if(~ALIVE), F.count(F.lit(1))).alias("mortality_rate"),
+        pct(F.count_if(~_alive()), F.count(F.lit(1))).alias("mortality_rate"),
         dbl(F.avg("healthcare_expenses")).alias("avg_expenses"), dbl(F.avg("healthcare_coverage")).alias("avg_coverage"))
     axes = p.agg(F.collect_set("gender").alias("_g"), F.collect_set("race").alias("_r")).select(
         F.array(*[F.lit(x) for x in AGE_GROUP_LABELS]).alias("_a"), "_g", "_r")
@@ -482,7 +483,7 @@ def county_health_summary(spark: SparkSession, source) -> DataFrame:
     p = patients_with_age(t).where(F.col("county").isNotNull())
     agg = p.groupBy("county").agg(
         F.count(F.lit(1)).alias("patients"), F.avg("age").alias("avg_age"),
-        pct(F.count_if(~ALIVE), F.count(F.lit(1))).alias("mortality_rate"),
+        pct(F.count_if(~_alive()), F.count(F.lit(1))).alias("mortality_rate"),
         dbl(F.avg("healthcare_expenses")).alias("avg_expenses"), dbl(F.avg("healthcare_coverage")).alias("avg_coverage"))
     return agg.withColumn("coverage_ratio", F.when(F.col("avg_expenses") != 0, pct("avg_coverage", "avg_expenses")))
 

@@ -1,7 +1,7 @@
 """Cost and payers: claim totals, payer performance, uninsured care, cost
 concentration, out-of-pocket burden per patient, and the financial marts.
 
-Cost is a visit's ``total_claim_cost``; out-of-pocket (OOP) is cost minus
+Cost is a visit's ``total_claim_cost``; out-of-pocket (oop()) is cost minus
 ``payer_coverage`` where both are known. The payer table is a fixed, tiny
 dimension (one row per insurer), so it is broadcast to the visits.
 """
@@ -20,8 +20,10 @@ from carelens.plans.common import (
 )
 from carelens.sources.tables import open_tables
 
-OOP = F.when(F.col("total_claim_cost").isNotNull() & F.col("payer_coverage").isNotNull(),
-             F.col("total_claim_cost") - F.col("payer_coverage"))
+def oop():
+    """Cost minus coverage where both are known."""
+    return F.when(F.col("total_claim_cost").isNotNull() & F.col("payer_coverage").isNotNull(),
+                  F.col("total_claim_cost") - F.col("payer_coverage"))
 
 
 def _payers(t) -> DataFrame:
@@ -85,13 +87,13 @@ FROM e JOIN payers p ON p.id = e.payer GROUP BY p.name
 
 def payer_performance_detail(spark: SparkSession, source) -> DataFrame:
     """Per payer name: visits, patients, billed and covered totals, mean and median
-    cost, mean OOP, emergency and inpatient visits, and rates (unrounded)."""
+    cost, mean oop(), emergency and inpatient visits, and rates (unrounded)."""
     t = open_tables(spark, source)
     mv = matched_visits(t)
     agg = mv.groupBy(F.col("payer_name").alias("name")).agg(
         F.count(F.lit(1)).alias("encounters"), F.countDistinct("patient").alias("unique_patients"),
         F.sum("total_claim_cost").alias("_b"), F.sum("payer_coverage").alias("_c"),
-        dbl(F.avg("total_claim_cost")).alias("avg_cost"), dbl(F.avg(OOP)).alias("avg_oop"),
+        dbl(F.avg("total_claim_cost")).alias("avg_cost"), dbl(F.avg(oop())).alias("avg_oop"),
         F.count_if(F.col("encounterclass") == "emergency").alias("ed_visits"),
         F.count_if(F.col("encounterclass") == "inpatient").alias("inpatient"))
     med = percentiles(mv.withColumnRenamed("payer_name", "name"), "total_claim_cost", {"median_cost": 0.5}, ["name"])
@@ -155,13 +157,13 @@ def uninsured_vs_insured(spark: SparkSession, source) -> DataFrame:
 
 
 def cost_by_class(spark: SparkSession, source) -> DataFrame:
-    """Per class: visits, total, mean, median and maximum cost, covered and OOP totals."""
+    """Per class: visits, total, mean, median and maximum cost, covered and oop() totals."""
     t = open_tables(spark, source)
     v = visits(t)
     agg = v.groupBy("encounterclass").agg(
         F.count(F.lit(1)).alias("encounters"), dbl(F.sum("total_claim_cost")).alias("total_cost"),
         dbl(F.avg("total_claim_cost")).alias("avg_cost"), dbl(F.max("total_claim_cost")).alias("max_cost"),
-        dbl(F.sum("payer_coverage")).alias("total_covered"), dbl(F.sum(OOP)).alias("total_out_of_pocket"))
+        dbl(F.sum("payer_coverage")).alias("total_covered"), dbl(F.sum(oop())).alias("total_out_of_pocket"))
     med = percentiles(v, "total_claim_cost", {"median_cost": 0.5}, ["encounterclass"])
     return agg.join(med, "encounterclass", "left").select(
         "encounterclass", "encounters", "total_cost", "avg_cost", "median_cost", "max_cost", "total_covered",
@@ -260,7 +262,7 @@ def financial_yearly_trends(spark: SparkSession, source) -> DataFrame:
     v = visits(t).join(ids, "payer", "left_semi").withColumn("year", F.year("start").cast("int"))
     agg = v.groupBy("year").agg(
         F.sum("total_claim_cost").alias("_t"), dbl(F.avg("total_claim_cost")).alias("avg_cost"),
-        F.sum("payer_coverage").alias("_c"), dbl(F.sum(OOP)).alias("total_oop"),
+        F.sum("payer_coverage").alias("_c"), dbl(F.sum(oop())).alias("total_oop"),
         F.count(F.lit(1)).alias("encounters"), F.countDistinct("patient").alias("unique_patients"))
     med = percentiles(v, "total_claim_cost", {"median_cost": 0.5}, ["year"])
     prev = F.lag("_t").over(Window.partitionBy(F.lit(0)).orderBy("year"))
@@ -285,14 +287,14 @@ FROM y
 
 
 def patient_financial_summary(spark: SparkSession, source) -> DataFrame:
-    """Per patient with a visit and a patient record: billed, covered and OOP
-    totals, visit counts, demographics, OOP share and a catastrophic flag (OOP at
+    """Per patient with a visit and a patient record: billed, covered and oop()
+    totals, visit counts, demographics, oop() share and a catastrophic flag (oop() at
     or above the 95th percentile over all rows)."""
     t = open_tables(spark, source)
     per = visits(t).groupBy("patient").agg(
         F.coalesce(dbl(F.sum("total_claim_cost")), F.lit(0.0)).alias("total_billed"),
         F.coalesce(dbl(F.sum("payer_coverage")), F.lit(0.0)).alias("total_covered"),
-        F.coalesce(dbl(F.sum(OOP)), F.lit(0.0)).alias("total_oop"),
+        F.coalesce(dbl(F.sum(oop())), F.lit(0.0)).alias("total_oop"),
         F.count(F.lit(1)).alias("encounter_count"),
         F.count_if(F.col("encounterclass") == "emergency").alias("ed_visits"),
         F.count_if(F.col("encounterclass") == "inpatient").alias("inpatient_visits"))
@@ -333,7 +335,7 @@ FROM j, q
 
 
 def oop_burden(spark: SparkSession, source) -> DataFrame:
-    """OOP per patient: median, 90th percentile and median share overall, and mean
+    """oop() per patient: median, 90th percentile and median share overall, and mean
     and median by age group."""
     pfs = patient_financial_summary(spark, source)
     allq = percentiles(pfs, "total_oop", {"median_oop": 0.5, "p90_oop": 0.9}).crossJoin(
@@ -349,7 +351,7 @@ def oop_burden(spark: SparkSession, source) -> DataFrame:
 
 
 def catastrophic_profile(spark: SparkSession, source) -> DataFrame:
-    """Patients at or above the 95th percentile of OOP against all patients with a visit."""
+    """Patients at or above the 95th percentile of oop() against all patients with a visit."""
     pfs = patient_financial_summary(spark, source)
     p95 = percentiles(pfs, "total_oop", {"threshold": 0.95})
     cat = pfs.where("is_catastrophic")

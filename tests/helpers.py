@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 import os
@@ -33,8 +34,9 @@ def _norm(v):
         return None
     if isinstance(v, decimal.Decimal):
         return float(v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, (pd.Timestamp, datetime.date)):
+        ts = pd.Timestamp(v)
+        return ts.tz_convert(None) if ts.tzinfo else ts
     if hasattr(v, "item") and not isinstance(v, (list, tuple, str)):
         try:
             return v.item()
