@@ -40,7 +40,7 @@ def moments(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     g1 = F.when(const, 0.0).otherwise(F.col("_g1"))
     g2 = F.when(const, 0.0).otherwise(F.col("_g2"))
     skew = F.when(n > 2, g1 * F.sqrt(n * (n - 1)) / (n - 2))
-    kurt = F.when(n > 3, ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)))
+    kurt = F.when(const & (n > 3), 0.0).when(n > 3, ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)))
     return agg.select(*by, "n", "mean", "std", skew.alias("skewness"), kurt.alias("kurtosis"),
                       g1.alias("g1"), g2.alias("g2"))
 
@@ -139,22 +139,25 @@ def pearson(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
+def spearman(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Spearman rho (Pearson r of mid-ranks) over complete pairs, with its
-    two-sided p from Student t on n - 2 degrees of freedom, and n.
+    two-sided p from Student t on n - 2 degrees of freedom, and n, per ``by`` group.
 
     Pairs are aggregated to distinct (x, y) with counts before ranking, so a
-    value shared by many rows is one row of the rank tables.
+    value shared by many rows is one row of the rank tables. Several variable
+    pairs are best tested at once by unpivoting them and passing the pair name in
+    ``by``.
     """
+    by = list(by)
     pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")
+        *by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")
     )
-    pair_counts = pairs.groupBy("_x", "_y").agg(F.count(F.lit(1)).alias("_w"))
-    rx = mid_ranks(pairs, "_x").select("_x", F.col("rank").alias("_rx"), F.col("n").alias("_n"))
-    ry = mid_ranks(pairs, "_y").select("_y", F.col("rank").alias("_ry"))
-    joined = pair_counts.join(rx, "_x").join(ry, "_y")
+    pair_counts = pairs.groupBy(*by, "_x", "_y").agg(F.count(F.lit(1)).alias("_w"))
+    rx = mid_ranks(pairs, "_x", by).select(*by, "_x", F.col("rank").alias("_rx"), F.col("n").alias("_n"))
+    ry = mid_ranks(pairs, "_y", by).select(*by, "_y", F.col("rank").alias("_ry"))
+    joined = pair_counts.join(rx, [*by, "_x"]).join(ry, [*by, "_y"])
     m = (F.col("_n") + 1) / 2.0
-    agg = joined.agg(
+    agg = joined.groupBy(*by).agg(
         F.sum(F.col("_w")).alias("n"),
         F.sum(F.col("_w") * (F.col("_rx") - m) * (F.col("_ry") - m)).alias("_sxy"),
         F.sum(F.col("_w") * (F.col("_rx") - m) ** 2).alias("_sxx"),
@@ -164,9 +167,12 @@ def spearman(df: DataFrame, x: str, y: str) -> DataFrame:
         (F.col("_sxx") > 0) & (F.col("_syy") > 0),
         F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy")))),
     )
-    return agg.select(rho.alias("rho"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")).withColumn(
+    out = agg.select(*by, rho.alias("rho"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")).withColumn(
         "p_value", t_two_sided_from_r(F.col("rho"), F.col("n"))
     )
+    if not by:
+        out = df.sparkSession.range(1).select(F.lit(0).alias("_k")).join(out.withColumn("_k", F.lit(0)), "_k", "left").drop("_k")
+    return out
 
 
 # ---------------------------------------------------------------- rank tests

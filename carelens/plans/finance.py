@@ -416,13 +416,12 @@ def cost_drivers(spark: SparkSession, source) -> DataFrame:
                  F.when((F.col(f"`{a}|{b}|xx`") > 0) & (F.col(f"`{a}|{b}|yy`") > 0),
                         F.col(f"`{a}|{b}|xy`") / F.sqrt(F.col(f"`{a}|{b}|xx`") * F.col(f"`{a}|{b}|yy`"))).alias("pearson_r"))
         for a, b in pairs])).alias("_p")).select("_p.*")
-    sp = None
-    for a, b in pairs:
-        if "cost" not in (a, b):
-            continue
-        s = spearman(rows, a, b).select(F.lit(a).alias("var_x"), F.lit(b).alias("var_y"),
-                                        F.col("rho").alias("spearman_rho"), F.col("p_value").alias("spearman_p"))
-        sp = s if sp is None else sp.unionByName(s)
+    cost_pairs = [(a, b) for a, b in pairs if "cost" in (a, b)]
+    long = rows.select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("var_x"), F.lit(b).alias("var_y"), F.col(a).cast("double").alias("_a"),
+                 F.col(b).cast("double").alias("_b")) for a, b in cost_pairs])).alias("_p")).select("_p.*")
+    sp = spearman(long, "_a", "_b", ["var_x", "var_y"]).select(
+        "var_x", "var_y", F.col("rho").alias("spearman_rho"), F.col("p_value").alias("spearman_p"))
     return pearson_rows.join(sp, ["var_x", "var_y"], "left")
 
 

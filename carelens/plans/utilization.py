@@ -410,10 +410,10 @@ def los_drivers(spark: SparkSession, source) -> DataFrame:
     cond = t.conditions.groupBy(F.col("encounter").alias("id")).agg(F.count(F.lit(1)).alias("condition_count"))
     rows = inp.join(cond, "id", "left").withColumn("condition_count", F.coalesce("condition_count", F.lit(0)))
     rows = rows.withColumn("cost", dbl("total_claim_cost"))
-    sc = spearman(rows, "los", "condition_count").select(
-        F.lit("spearman_conditions").alias("test"), F.col("rho").alias("statistic"), "p_value", "n")
-    scost = spearman(rows, "los", "cost").select(
-        F.lit("spearman_cost").alias("test"), F.col("rho").alias("statistic"), "p_value", "n")
+    long = rows.select(F.explode(F.array(
+        F.struct(F.lit("spearman_conditions").alias("test"), F.col("los").alias("_a"), F.col("condition_count").cast("double").alias("_b")),
+        F.struct(F.lit("spearman_cost").alias("test"), F.col("los").alias("_a"), F.col("cost").alias("_b")))).alias("_s")).select("_s.*")
+    sps = spearman(long, "_a", "_b", ["test"]).select("test", F.col("rho").alias("statistic"), "p_value", "n")
     pc = pearson(rows, "los", "cost").select(F.lit("pearson_cost").alias("test"), F.col("r").alias("statistic"), "p_value", "n")
     p = patients_with_age(t).select(F.col("id").alias("patient"), "age_group", "gender")
     known = rows.join(p, "patient", "inner")
@@ -421,7 +421,7 @@ def los_drivers(spark: SparkSession, source) -> DataFrame:
         F.lit("kruskal_age_group").alias("test"), "statistic", "p_value", "n")
     mw = mann_whitney(known, "los", "gender", "M", "F").select(
         F.lit("mann_whitney_gender").alias("test"), "statistic", "p_value", (F.col("n1") + F.col("n2")).alias("n"))
-    return sc.unionByName(scost).unionByName(pc).unionByName(kw).unionByName(mw)
+    return sps.unionByName(pc).unionByName(kw).unionByName(mw)
 
 
 # ---------------------------------------------------------------- emergency use
