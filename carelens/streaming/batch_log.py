@@ -60,6 +60,13 @@ class BatchLog:
                 paths.append(entry[name])
         return sorted(paths)
 
+    def read_latest(self, name: str, schema: T.StructType) -> DataFrame:
+        """The output ``name`` of the latest committed batch that wrote one."""
+        paths = self._paths(name)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(paths[-1])
+
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """Union of one output over all committed batches."""
         paths = self._paths(name)

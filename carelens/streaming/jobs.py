@@ -14,6 +14,7 @@ micro-batch, which streams the stored table without shuffling it.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,6 @@ from pyspark.sql import types as T
 from carelens.functions.dates import days_between
 from carelens.operators.sequence import month_bucket, with_previous
 from carelens.plans.common import ACUTE_CLASSES
-from carelens.plans.marts import default_destination
 from carelens.session import checkpoint_dir, ensure_utc
 from carelens.sources.schemas import SCHEMAS
 from carelens.streaming.batch_log import BatchLog
@@ -52,10 +52,17 @@ def _run(spark: SparkSession, input_path: str, checkpoint: str, handler, max_fil
 
 
 def _locations(spark: SparkSession, name: str, dest: str | None, checkpoint: str | None) -> tuple[str, str]:
+    """Where a job publishes its tables and keeps its progress.
+
+    Without ``dest`` the run gets a new folder of its own under the shared
+    checkpoint folder; without ``checkpoint`` progress is kept inside ``dest``, so
+    rerunning with the same ``dest`` resumes where the last run stopped.
+    """
     ensure_utc(spark)
-    dest = dest or default_destination(spark, "streams", name)
-    checkpoint = checkpoint or f"{checkpoint_dir(spark).rstrip('/')}/carelens/{name}"
-    return dest, checkpoint
+    if dest is None:
+        dest = f"{checkpoint_dir(spark).rstrip('/')}/carelens-streams/{name}-{uuid.uuid4().hex[:12]}"
+    dest = dest.rstrip("/")
+    return dest, checkpoint or f"{dest}/_progress"
 
 
 def _fresh(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -84,43 +91,55 @@ def encounters_incremental_merge(spark: SparkSession, source, dest: str | None =
 
 _KEY_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
                             T.StructField("encounterclass", T.StringType()), T.StructField("patient", T.StringType())])
-_DELTA_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
-                              T.StructField("encounterclass", T.StringType()), T.StructField("encounters", T.LongType()),
-                              T.StructField("unique_patients", T.LongType()), T.StructField("total_cost", T.DecimalType(22, 2))])
+_MONTHLY_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
+                                T.StructField("encounterclass", T.StringType()), T.StructField("encounters", T.LongType()),
+                                T.StructField("unique_patients", T.LongType()),
+                                T.StructField("total_cost", T.DecimalType(22, 2))])
+_MONTH_GROUP = ["year", "month", "encounterclass"]
+
+
+def _monthly_update(fresh: DataFrame, new_keys: DataFrame, current: DataFrame) -> DataFrame:
+    """The current monthly table plus one batch: new visit ids add to counts and
+    cost, (group, patient) pairs never seen before add to unique patients. One
+    union and one aggregate, so the small current table is rebuilt in one pass."""
+    zero, no_cost = F.lit(0).cast("bigint"), F.lit(None).cast("decimal(22,2)")
+    visits = fresh.select(F.year("start").alias("year"), F.month("start").alias("month"), "encounterclass",
+                          F.lit(1).cast("bigint").alias("encounters"), zero.alias("unique_patients"),
+                          F.col("total_claim_cost").cast("decimal(22,2)").alias("total_cost"))
+    patients = new_keys.select(*_MONTH_GROUP, zero.alias("encounters"), F.lit(1).cast("bigint").alias("unique_patients"),
+                               no_cost.alias("total_cost"))
+    return current.unionByName(visits).unionByName(patients).groupBy(*_MONTH_GROUP).agg(
+        F.sum("encounters").cast("bigint").alias("encounters"),
+        F.sum("unique_patients").cast("bigint").alias("unique_patients"),
+        F.sum("total_cost").cast("decimal(22,2)").alias("total_cost"))
 
 
 def utilization_monthly_stream(spark: SparkSession, source, dest: str | None = None, checkpoint: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep monthly utilization per class current as visit files arrive.
 
-    Each batch adds, per (year, month, class), its new visit ids, their cost, and
-    the patients not yet seen in that group. The result sums those deltas, so
-    no repeated id or patient is counted twice however late it arrives.
+    Each batch keeps only visit ids not stored yet, and only (group, patient)
+    pairs not seen yet, so no repeated id or patient counts twice however late it
+    arrives. The published ``monthly`` table (one row per year, month and class,
+    so small at any data size) is rebuilt from the previous one and the batch.
     """
     dest, checkpoint = _locations(spark, "utilization_monthly", dest, checkpoint)
     log = BatchLog(spark, dest)
-    group = ["year", "month", "encounterclass"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
         fresh = _fresh(batch, log.read("visits", VISIT_SCHEMA))
-        keyed = fresh.withColumn("year", F.year("start")).withColumn("month", F.month("start"))
-        keys = keyed.select(*group, "patient").distinct()
-        new_keys = keys.join(log.read("keys", _KEY_SCHEMA), [*group, "patient"], "left_anti")
-        visits_delta = keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("encounters"),
-                                                 F.sum("total_claim_cost").cast("decimal(22,2)").alias("total_cost"))
-        patients_delta = new_keys.groupBy(*group).agg(F.count(F.lit(1)).alias("unique_patients"))
-        delta = visits_delta.join(patients_delta, group, "full").select(
-            *group, F.coalesce("encounters", F.lit(0)).cast("bigint").alias("encounters"),
-            F.coalesce("unique_patients", F.lit(0)).cast("bigint").alias("unique_patients"), "total_cost")
-        log.commit(batch_id, {"visits": fresh, "keys": new_keys, "deltas": delta})
+        keys = fresh.select(F.year("start").alias("year"), F.month("start").alias("month"), "encounterclass",
+                            "patient").distinct()
+        stored_keys = log.read("keys", _KEY_SCHEMA).join(keys.select("patient").distinct(), "patient", "left_semi")
+        new_keys = keys.join(stored_keys, [*_MONTH_GROUP, "patient"], "left_anti")
+        monthly = _monthly_update(fresh, new_keys, log.read_latest("monthly", _MONTHLY_SCHEMA))
+        log.commit(batch_id, {"visits": fresh, "keys": new_keys, "monthly": monthly})
 
     _run(spark, visit_stream_path(str(source)), checkpoint, handle, max_files_per_trigger)
-    d = log.read("deltas", _DELTA_SCHEMA)
-    return d.groupBy(*group).agg(F.sum("encounters").cast("bigint").alias("encounters"),
-                                 F.sum("unique_patients").cast("bigint").alias("unique_patients"),
-                                 F.sum("total_cost").cast("double").alias("total_cost"))
+    return log.read_latest("monthly", _MONTHLY_SCHEMA).select(
+        *_MONTH_GROUP, "encounters", "unique_patients", F.col("total_cost").cast("double").alias("total_cost"))
 
 
 _READMIT_SCHEMA = T.StructType([
@@ -164,3 +183,24 @@ def readmission_events_stream(spark: SparkSession, source, dest: str | None = No
     latest = log.read("affected", _AFFECTED_SCHEMA).groupBy("patient").agg(F.max("_batch").alias("_batch"))
     return log.read("readmissions", _READMIT_SCHEMA).join(latest, ["patient", "_batch"], "inner").select(
         "id", "patient", "encounterclass", "prev_id", "days_between", "total_claim_cost")
+
+
+# What each job holds once all input is read, for DuckDB over the raw visit table.
+ENCOUNTERS_INCREMENTAL_MERGE_SQL = "SELECT DISTINCT * FROM encounters"
+
+UTILIZATION_MONTHLY_STREAM_SQL = """
+WITH e AS (SELECT DISTINCT * FROM encounters)
+SELECT year(start)::INTEGER AS year, month(start)::INTEGER AS month, encounterclass, count(*) AS encounters,
+       count(DISTINCT patient) AS unique_patients, sum(total_claim_cost)::DOUBLE AS total_cost
+FROM e GROUP BY 1, 2, 3
+"""
+
+READMISSION_EVENTS_STREAM_SQL = """
+WITH e AS (SELECT DISTINCT * FROM encounters WHERE encounterclass IN ('emergency', 'inpatient')),
+g AS (
+  SELECT id, patient, encounterclass, total_claim_cost, lag(id) OVER w AS prev_id,
+         (epoch_us(start) - epoch_us(lag(stop) OVER w)) / 86400e6 AS days_between
+  FROM e WINDOW w AS (PARTITION BY patient ORDER BY start, id))
+SELECT id, patient, encounterclass, prev_id, days_between, total_claim_cost::DOUBLE AS total_claim_cost
+FROM g WHERE days_between BETWEEN 0 AND 30
+"""
