@@ -28,3 +28,27 @@ def is_chronic(description="description", keywords=CHRONIC_KEYWORDS) -> Column:
     d = F.col(description) if isinstance(description, str) else description
     pattern = "|".join(re.escape(k) for k in keywords)
     return F.lower(d).rlike(pattern)
+
+# Conditions that primary or urgent care usually treats, in groups. An emergency
+# visit whose every recorded reason falls in these groups, and that is not followed
+# by an admission, is counted as avoidable. Each group lists lower-case substrings.
+LOWER_ACUITY_GROUPS = (
+    ("upper respiratory infection", ("sinusitis", "pharyngitis", "sore throat", "common cold", "rhinitis", "bronchitis")),
+    ("ear or eye infection", ("otitis", "conjunctivitis")),
+    ("urinary tract infection", ("urinary tract infection", "cystitis")),
+    ("minor injury", ("sprain", "whiplash", "laceration", "contusion", "abrasion")),
+    ("headache", ("migraine", "headache")),
+    ("skin condition", ("dermatitis", "eczema", "acne")),
+    ("back pain", ("back pain",)),
+)
+
+
+def lower_acuity_rank(description="description", groups=LOWER_ACUITY_GROUPS) -> Column:
+    """Position (from 0) of the first group whose substring the lower-cased
+    description contains; NULL when none does."""
+    d = F.lower(F.col(description) if isinstance(description, str) else description)
+    out = F.lit(None).cast("int")
+    for rank in reversed(range(len(groups))):
+        pattern = "|".join(re.escape(k) for k in groups[rank][1])
+        out = F.when(d.rlike(pattern), F.lit(rank)).otherwise(out)
+    return out

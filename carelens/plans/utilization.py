@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.bands import AGE_GROUP_LABELS, ED_FREQUENCY_EDGES, ED_FREQUENCY_LABELS, right_closed
 from carelens.functions.dates import days_between, hours_between, whole_days_between
+from carelens.functions.keywords import LOWER_ACUITY_GROUPS, lower_acuity_rank
 from carelens.operators.ranks import percentiles, running_totals, value_counts
 from carelens.operators.sequence import month_bucket, with_previous
 from carelens.operators.stats import box_stats, kruskal_wallis, mann_whitney, pearson, spearman
@@ -522,6 +523,115 @@ GROUP BY 1 ORDER BY diagnoses DESC, description ASC NULLS LAST LIMIT 10
 """
 
 
+def flag_avoidable_ed_visits(t, admit_within_days: float = 1.0, groups=LOWER_ACUITY_GROUPS) -> DataFrame:
+    """Every emergency visit with its recorded reasons judged against the
+    lower-acuity groups.
+
+    A visit's reasons are its own reason and the diagnoses recorded at it. It is
+    avoidable when it has at least one reason, every reason falls in a lower-acuity
+    group, and the patient's next acute visit is not an inpatient stay starting
+    within ``admit_within_days`` of the emergency discharge. ``lower_acuity_group``
+    is the first group (in the listed order) that any reason falls in.
+
+    Diagnoses are reduced to one row per visit before they meet the emergency
+    visits, and the admission test reuses the bucketed previous-visit lookup, so no
+    step holds all visits of one patient in one task.
+    """
+    ed = visits(t, F.col("encounterclass") == "emergency").select(
+        "id", "patient", "start", "stop", "total_claim_cost", "reasondescription"
+    )
+    dx = t.conditions.where(F.col("encounter").isNotNull()).select(
+        "encounter", lower_acuity_rank("description", groups).alias("_rank")
+    ).groupBy("encounter").agg(
+        F.count(F.lit(1)).alias("_n_dx"), F.count("_rank").alias("_n_low_dx"), F.min("_rank").alias("_dx_rank")
+    )
+    admitted = acute_sequence(t).where(
+        (F.col("encounterclass") == "inpatient") & (F.col("prev_encounterclass") == "emergency")
+        & F.col("days_since").between(0, admit_within_days)
+    ).select(F.col("prev_id").alias("id"), F.lit(True).alias("admitted")).distinct()
+    reason_rank = lower_acuity_rank("reasondescription", groups)
+    labels = F.array(*[F.lit(name) for name, _ in groups])
+    flagged = (
+        ed.join(dx, ed["id"] == dx["encounter"], "left")
+        .join(admitted, "id", "left")
+        .select(
+            "id", "patient", "start", "stop", "total_claim_cost", "reasondescription",
+            (F.coalesce("_n_dx", F.lit(0)) + F.col("reasondescription").isNotNull().cast("int")).alias("_n"),
+            (F.coalesce("_n_low_dx", F.lit(0)) + reason_rank.isNotNull().cast("int")).alias("_n_low"),
+            F.least(reason_rank, F.col("_dx_rank")).alias("_rank"),
+            F.coalesce("admitted", F.lit(False)).alias("admitted"),
+        )
+    )
+    return flagged.select(
+        "id", "patient", "start", "stop", "total_claim_cost", "reasondescription",
+        F.when(F.col("_rank").isNotNull(), F.element_at(labels, F.col("_rank") + 1)).alias("lower_acuity_group"),
+        "admitted",
+        ((F.col("_n") > 0) & (F.col("_n_low") == F.col("_n")) & ~F.col("admitted")).alias("avoidable"),
+    )
+
+
+def avoidable_ed_visits(spark: SparkSession, source, admit_within_days: float = 1.0) -> DataFrame:
+    """Avoidable emergency visits by lower-acuity group, with a closing
+    ``all avoidable`` row: visits, patients, total and mean claim cost, and their
+    shares of all emergency visits and emergency cost."""
+    t = open_tables(spark, source)
+    flagged = flag_avoidable_ed_visits(t, admit_within_days)
+    totals = flagged.agg(F.count(F.lit(1)).alias("_ed_visits"), F.sum("total_claim_cost").alias("_ed_cost"))
+    avoidable = flagged.where("avoidable")
+    measures = [
+        F.count(F.lit(1)).alias("visits"), F.count_distinct("patient").alias("patients"),
+        dbl(F.sum("total_claim_cost")).alias("total_cost"), dbl(F.avg("total_claim_cost")).alias("avg_cost"),
+    ]
+    rows = avoidable.groupBy(F.col("lower_acuity_group").alias("avoidable_group")).agg(*measures).unionByName(
+        avoidable.agg(*measures).select(F.lit("all avoidable").alias("avoidable_group"), "*")
+    )
+    return rows.crossJoin(F.broadcast(totals)).select(
+        "avoidable_group", "visits", "patients", "total_cost", "avg_cost",
+        pct("visits", "_ed_visits").alias("pct_of_ed_visits"), pct("total_cost", "_ed_cost").alias("pct_of_ed_cost"),
+    )
+
+
+
+def _lower_acuity_case(col: str) -> str:
+    whens = " ".join(
+        f"WHEN regexp_matches(lower({col}), '{'|'.join(keys)}') THEN {rank}"
+        for rank, (_, keys) in enumerate(LOWER_ACUITY_GROUPS)
+    )
+    return f"CASE {whens} END"
+
+
+AVOIDABLE_ED_VISITS_SQL = f"""
+WITH acute AS (SELECT DISTINCT * FROM encounters WHERE encounterclass IN ('emergency', 'inpatient')),
+seq AS (
+  SELECT encounterclass, lag(id) OVER w AS prev_id, lag(encounterclass) OVER w AS prev_class,
+         (epoch_us(start) - epoch_us(lag(stop) OVER w)) / 86400e6 AS gap
+  FROM acute WINDOW w AS (PARTITION BY patient ORDER BY start, id)),
+admitted AS (SELECT DISTINCT prev_id AS id FROM seq
+             WHERE encounterclass = 'inpatient' AND prev_class = 'emergency' AND gap BETWEEN 0 AND 1),
+dx AS (SELECT encounter, count(*) AS n_dx, count(r) AS n_low, min(r) AS dx_rank
+       FROM (SELECT encounter, {_lower_acuity_case('description')} AS r FROM conditions WHERE encounter IS NOT NULL)
+       GROUP BY encounter),
+ed AS (SELECT *, {_lower_acuity_case('reasondescription')} AS reason_rank
+       FROM (SELECT DISTINCT * FROM encounters WHERE encounterclass = 'emergency')),
+v AS (
+  SELECT ed.patient, ed.total_claim_cost,
+         list_extract([{", ".join(repr(g) for g, _ in LOWER_ACUITY_GROUPS)}], least(reason_rank, dx_rank) + 1) AS grp,
+         coalesce(n_dx, 0) + (reasondescription IS NOT NULL)::INT AS n,
+         coalesce(n_low, 0) + (reason_rank IS NOT NULL)::INT AS n_low,
+         admitted.id IS NOT NULL AS was_admitted
+  FROM ed LEFT JOIN dx ON dx.encounter = ed.id LEFT JOIN admitted ON admitted.id = ed.id),
+tot AS (SELECT count(*) AS ed_visits, sum(total_claim_cost)::DOUBLE AS ed_cost FROM v),
+a AS (SELECT * FROM v WHERE n > 0 AND n_low = n AND NOT was_admitted),
+g AS (SELECT grp AS avoidable_group, count(*) AS visits, count(DISTINCT patient) AS patients,
+             sum(total_claim_cost)::DOUBLE AS total_cost, avg(total_claim_cost)::DOUBLE AS avg_cost FROM a GROUP BY grp
+      UNION ALL
+      SELECT 'all avoidable', count(*), count(DISTINCT patient), sum(total_claim_cost)::DOUBLE,
+             avg(total_claim_cost)::DOUBLE FROM a)
+SELECT g.*, 100.0 * visits / nullif(ed_visits, 0) AS pct_of_ed_visits, 100.0 * total_cost / nullif(ed_cost, 0) AS pct_of_ed_cost
+FROM g, tot
+"""
+
+
 # ---------------------------------------------------------------- calendar patterns
 
 def seasonality(spark: SparkSession, source) -> DataFrame:
