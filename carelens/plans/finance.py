@@ -545,3 +545,71 @@ SELECT e.encounterclass, count(*) AS n, any_value(q1) AS q1, any_value(median) A
        count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS outliers
 FROM e JOIN q USING (encounterclass) GROUP BY 1
 """
+
+
+# ---------------------------------------------------------------- forecast
+
+def cost_forecast(spark: SparkSession, source, fit_years: int = 10, horizon: int = 3) -> DataFrame:
+    """Yearly claim cost by payer and visit class, a least-squares line through
+    the last ``fit_years`` full calendar years, and its forecast ``horizon`` years on.
+
+    The extract's own year is partial, so the fit ends the year before it. A year
+    without visits for a payer and class counts as zero cost. Each (payer, class)
+    with any visit in the fitted years gets one row per fitted year (``kind``
+    'history', with ``actual_cost``) and per forecast year (``kind`` 'forecast').
+    ``trend_cost`` is the line's value, floored at zero; ``slope`` is the change
+    in cost per year and ``r2`` the share of yearly variance the line explains
+    (1 for a constant series).
+
+    The visits are reduced to one row per (payer, class, year) before anything
+    else; the fit is a second aggregation over at most payers x classes x years
+    rows, so the whole job is two partial aggregations and a broadcast of the
+    insurer table.
+    """
+    t = open_tables(spark, source)
+    last = t.as_of.year - 1
+    first = last - fit_years + 1
+    yearly = matched_visits(t).withColumn("year", F.year("start").cast("int")).where(
+        F.col("year").between(first, last)
+    ).groupBy("payer_name", "encounterclass", "year").agg(F.sum("total_claim_cost").alias("_cost"))
+    grid = yearly.select("payer_name", "encounterclass").distinct().select(
+        "*", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("year"))
+    series = grid.join(yearly, ["payer_name", "encounterclass", "year"], "left").select(
+        "payer_name", "encounterclass", "year", dbl(F.coalesce("_cost", F.lit(0))).alias("actual_cost"))
+    x, y = F.col("year") - F.lit(first), F.col("actual_cost")
+    fit = series.groupBy("payer_name", "encounterclass").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(x).alias("_sx"), F.sum(y).alias("_sy"),
+        F.sum(x * x).alias("_sxx"), F.sum(x * y).alias("_sxy"), F.sum(y * y).alias("_syy"))
+    sxx = F.col("_sxx") - F.col("_sx") * F.col("_sx") / F.col("_n")
+    sxy = F.col("_sxy") - F.col("_sx") * F.col("_sy") / F.col("_n")
+    syy = F.col("_syy") - F.col("_sy") * F.col("_sy") / F.col("_n")
+    slope = F.try_divide(sxy, sxx)
+    lines = fit.select(
+        "payer_name", "encounterclass", slope.alias("slope"),
+        (F.col("_sy") / F.col("_n") - slope * F.col("_sx") / F.col("_n")).alias("_a"),
+        F.when(sxx > 0, F.when(syy > 0, sxy * sxy / (sxx * syy)).otherwise(F.lit(1.0))).alias("r2"))
+    ahead = lines.select("payer_name", "encounterclass",
+                         F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))).alias("year"),
+                         F.lit(None).cast("double").alias("actual_cost"))
+    rows = series.withColumn("kind", F.lit("history")).unionByName(ahead.withColumn("kind", F.lit("forecast")))
+    return rows.join(lines, ["payer_name", "encounterclass"]).select(
+        "payer_name", "encounterclass", "year", "kind", "actual_cost",
+        F.greatest(F.col("_a") + F.col("slope") * (F.col("year") - F.lit(first)), F.lit(0.0)).alias("trend_cost"),
+        "slope", "r2")
+
+
+COST_FORECAST_SQL = """
+WITH e AS (SELECT DISTINCT e.*, p.name AS payer_name FROM encounters e JOIN payers p ON p.id = e.payer),
+y AS (SELECT payer_name, encounterclass, year(start)::INTEGER AS year, sum(total_claim_cost)::DOUBLE AS cost
+      FROM e WHERE year(start) BETWEEN 2010 AND 2019 GROUP BY ALL),
+s AS (SELECT g.payer_name, g.encounterclass, r.range::INTEGER AS year, coalesce(y.cost, 0)::DOUBLE AS actual_cost
+      FROM (SELECT DISTINCT payer_name, encounterclass FROM y) g CROSS JOIN range(2010, 2020) r
+      LEFT JOIN y ON y.payer_name = g.payer_name AND y.encounterclass = g.encounterclass AND y.year = r.range),
+l AS (SELECT payer_name, encounterclass, regr_slope(actual_cost, year) AS slope,
+             regr_intercept(actual_cost, year) AS a, regr_r2(actual_cost, year) AS r2 FROM s GROUP BY ALL),
+rows AS (SELECT payer_name, encounterclass, year, 'history' AS kind, actual_cost FROM s
+         UNION ALL
+         SELECT payer_name, encounterclass, r.range::INTEGER, 'forecast', NULL::DOUBLE FROM l CROSS JOIN range(2020, 2023) r)
+SELECT rows.*, greatest(a + slope * year, 0.0) AS trend_cost, slope, r2
+FROM rows JOIN l USING (payer_name, encounterclass)
+"""
