@@ -576,22 +576,29 @@ def avoidable_ed_visits(spark: SparkSession, source, admit_within_days: float =
     shares of all emergency visits and emergency cost."""
     t = open_tables(spark, source)
     flagged = flag_avoidable_ed_visits(t, admit_within_days)
-    totals = flagged.agg(F.count(F.lit(1)).alias("_ed_visits"), F.sum("total_claim_cost").alias("_ed_cost"))
-    avoidable = flagged.where("avoidable")
-    measures = [
-        F.count(F.lit(1)).alias("visits"), F.count_distinct("patient").alias("patients"),
-        dbl(F.sum("total_claim_cost")).alias("total_cost"), dbl(F.avg("total_claim_cost")).alias("avg_cost"),
-    ]
-    rows = avoidable.groupBy(F.col("lower_acuity_group").alias("avoidable_group")).agg(*measures).unionByName(
-        avoidable.agg(*measures).select(F.lit("all avoidable").alias("avoidable_group"), "*")
-    )
-    return rows.crossJoin(F.broadcast(totals)).select(
-        "avoidable_group", "visits", "patients", "total_cost", "avg_cost",
-        pct("visits", "_ed_visits").alias("pct_of_ed_visits"), pct("total_cost", "_ed_cost").alias("pct_of_ed_cost"),
+    hit = F.col("avoidable")
+    # One pass: a rollup over the avoidable group (NULL for other visits) gives the
+    # per-group rows and, as its grand total, the "all avoidable" row together with
+    # the emergency totals that every share is taken of.
+    rolled = flagged.select(
+        F.when(hit, F.col("lower_acuity_group")).alias("_g"), "avoidable", "patient", "total_claim_cost"
+    ).rollup("_g").agg(
+        F.count_if(hit).alias("visits"), F.count_distinct(F.when(hit, F.col("patient"))).alias("patients"),
+        dbl(F.sum(F.when(hit, F.col("total_claim_cost")))).alias("total_cost"),
+        dbl(F.avg(F.when(hit, F.col("total_claim_cost")))).alias("avg_cost"),
+        F.count(F.lit(1)).alias("_ed_visits"), F.sum("total_claim_cost").alias("_ed_cost"),
+        F.grouping_id().alias("_level"),
+    )
+    kept = rolled.where((F.col("_level") == 1) | F.col("_g").isNotNull())
+    every = Window.partitionBy(F.lit(0))
+    return kept.select(
+        F.when(F.col("_level") == 1, F.lit("all avoidable")).otherwise(F.col("_g")).alias("avoidable_group"),
+        "visits", "patients", "total_cost", "avg_cost",
+        pct("visits", F.max("_ed_visits").over(every)).alias("pct_of_ed_visits"),
+        pct("total_cost", F.max("_ed_cost").over(every)).alias("pct_of_ed_cost"),
     )
 
 
-
 def _lower_acuity_case(col: str) -> str:
     whens = " ".join(
         f"WHEN regexp_matches(lower({col}), '{'|'.join(keys)}') THEN {rank}"
