@@ -81,3 +81,36 @@ def literal_grid(spark, col: str, values: Sequence, extra: dict | None = None) -
     """A small DataFrame of literal values (band labels, month numbers)."""
     rows = [(v,) for v in values]
     return spark.createDataFrame(rows, [col])
+
+
+def patient_features(t: Tables) -> DataFrame:
+    """Patients with the derived columns most reports start from: ``patient_name``,
+    ``is_alive``, ``vital_status`` (Alive/Deceased), ``age`` and ``age_group``,
+    ``coverage_gap`` (lifetime expenses minus coverage) and ``coverage_gap_pct``
+    (the gap as a share of expenses, clipped to 0-100)."""
+    gap = F.col("healthcare_expenses") - F.col("healthcare_coverage")
+    share = F.try_divide(gap.cast("double") * 100.0, F.col("healthcare_expenses").cast("double"))
+    return patients_with_age(t).select(
+        "*",
+        F.col("deathdate").isNull().alias("is_alive"),
+        F.when(F.col("deathdate").isNull(), "Alive").otherwise("Deceased").alias("vital_status"),
+        dbl(gap).alias("coverage_gap"),
+        F.least(F.lit(100.0), F.greatest(F.lit(0.0), share)).alias("coverage_gap_pct"),
+    )
+
+
+def encounter_features(t: Tables) -> DataFrame:
+    """Visits once per id with fractional ``duration_hrs`` and ``los_days``, the
+    start's ``year``, ``month``, ``year_month`` (yyyy-MM), ``dow`` (Monday = 0) and
+    ``hour``, and ``out_of_pocket`` (cost minus coverage where both are known)."""
+    micros = F.unix_micros("stop") - F.unix_micros("start")
+    return visits(t).select(
+        "*",
+        (micros / F.lit(3_600_000_000.0)).alias("duration_hrs"),
+        (micros / F.lit(86_400_000_000.0)).alias("los_days"),
+        F.year("start").alias("year"), F.month("start").alias("month"),
+        F.date_format("start", "yyyy-MM").alias("year_month"),
+        F.weekday("start").alias("dow"), F.hour("start").alias("hour"),
+        F.when(F.col("total_claim_cost").isNotNull() & F.col("payer_coverage").isNotNull(),
+               dbl(F.col("total_claim_cost") - F.col("payer_coverage"))).alias("out_of_pocket"),
+    )
