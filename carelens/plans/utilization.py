@@ -607,8 +607,8 @@ def _lower_acuity_case(col: str) -> str:
     return f"CASE {whens} END"
 
 
-AVOIDABLE_ED_VISITS_SQL = f"""
-WITH acute AS (SELECT DISTINCT * FROM encounters WHERE encounterclass IN ('emergency', 'inpatient')),
+_FLAGGED_ED_SQL = f"""
+acute AS (SELECT DISTINCT * FROM encounters WHERE encounterclass IN ('emergency', 'inpatient')),
 seq AS (
   SELECT encounterclass, lag(id) OVER w AS prev_id, lag(encounterclass) OVER w AS prev_class,
          (epoch_us(start) - epoch_us(lag(stop) OVER w)) / 86400e6 AS gap
@@ -621,12 +621,15 @@ dx AS (SELECT encounter, count(*) AS n_dx, count(r) AS n_low, min(r) AS dx_rank
 ed AS (SELECT *, {_lower_acuity_case('reasondescription')} AS reason_rank
        FROM (SELECT DISTINCT * FROM encounters WHERE encounterclass = 'emergency')),
 v AS (
-  SELECT ed.patient, ed.total_claim_cost,
+  SELECT ed.patient, ed.total_claim_cost, year(ed.start)::INTEGER AS year,
          list_extract([{", ".join(repr(g) for g, _ in LOWER_ACUITY_GROUPS)}], least(reason_rank, dx_rank) + 1) AS grp,
          coalesce(n_dx, 0) + (reasondescription IS NOT NULL)::INT AS n,
          coalesce(n_low, 0) + (reason_rank IS NOT NULL)::INT AS n_low,
          admitted.id IS NOT NULL AS was_admitted
-  FROM ed LEFT JOIN dx ON dx.encounter = ed.id LEFT JOIN admitted ON admitted.id = ed.id),
+  FROM ed LEFT JOIN dx ON dx.encounter = ed.id LEFT JOIN admitted ON admitted.id = ed.id)"""
+
+AVOIDABLE_ED_VISITS_SQL = f"""
+WITH {_FLAGGED_ED_SQL},
 tot AS (SELECT count(*) AS ed_visits, sum(total_claim_cost)::DOUBLE AS ed_cost FROM v),
 a AS (SELECT * FROM v WHERE n > 0 AND n_low = n AND NOT was_admitted),
 g AS (SELECT grp AS avoidable_group, count(*) AS visits, count(DISTINCT patient) AS patients,
@@ -639,6 +642,34 @@ FROM g, tot
 """
 
 
+def avoidable_ed_trends(spark: SparkSession, source, admit_within_days: float = 1.0) -> DataFrame:
+    """Per start year: emergency visits and their cost, the avoidable ones among
+    them, and the avoidable shares of visits and cost, to follow whether care
+    moves to lower-acuity settings over time."""
+    t = open_tables(spark, source)
+    flagged = flag_avoidable_ed_visits(t, admit_within_days)
+    hit = F.col("avoidable")
+    return flagged.groupBy(F.year("start").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("ed_visits"), dbl(F.sum("total_claim_cost")).alias("ed_cost"),
+        F.count_if(hit).alias("avoidable_visits"),
+        dbl(F.sum(F.when(hit, F.col("total_claim_cost")))).alias("avoidable_cost"),
+    ).select("year", "ed_visits", "ed_cost", "avoidable_visits", "avoidable_cost",
+             pct("avoidable_visits", "ed_visits").alias("pct_avoidable_visits"),
+             pct("avoidable_cost", "ed_cost").alias("pct_avoidable_cost"))
+
+
+AVOIDABLE_ED_TRENDS_SQL = f"""
+WITH {_FLAGGED_ED_SQL},
+y AS (SELECT year, count(*) AS ed_visits, sum(total_claim_cost)::DOUBLE AS ed_cost,
+             count(*) FILTER (WHERE n > 0 AND n_low = n AND NOT was_admitted) AS avoidable_visits,
+             (sum(total_claim_cost) FILTER (WHERE n > 0 AND n_low = n AND NOT was_admitted))::DOUBLE AS avoidable_cost
+      FROM v GROUP BY year)
+SELECT *, 100.0 * avoidable_visits / nullif(ed_visits, 0) AS pct_avoidable_visits,
+       100.0 * avoidable_cost / nullif(ed_cost, 0) AS pct_avoidable_cost
+FROM y
+"""
+
+
 # ---------------------------------------------------------------- calendar patterns
 
 def seasonality(spark: SparkSession, source) -> DataFrame:
