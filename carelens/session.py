@@ -51,6 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder that every executor can reach")
         configured = tempfile.mkdtemp(prefix="carelens-ckpt-")
     sc.setCheckpointDir(configured)
     return configured
