@@ -4,9 +4,11 @@ A plain ``lag`` over ``Window.partitionBy(key)`` sends all rows of a key to one
 task; a single patient can hold a large share of all visits. Here rows are first
 split into (key, time bucket) partitions, where the lag is taken locally. The
 first row of each bucket takes the last row of the key's nearest earlier bucket,
-found with a second lag over one row per (key, bucket). That table has at most one
-row per key and calendar month, so its windows stay small however hot a key is.
-The result is exact for any bucketing that is monotone in the order.
+found with a second lag over one row per (key, bucket). With calendar-day buckets
+that table has at most one row per key and day (some 37,000 per century), so its
+windows stay small however hot a key is, and a hot key's rows are spread over as
+many partitions as it has active days. The result is exact for any bucketing
+that is monotone in the order.
 """
 
 from __future__ import annotations
@@ -23,6 +25,11 @@ def month_bucket(ts: str) -> Column:
     return ((F.year(c) - 1970) * 12 + F.month(c) - 1).cast("int")
 
 
+def day_bucket(ts: str) -> Column:
+    """Days since 1970 of a timestamp column (UTC): monotone in time."""
+    return F.unix_date(F.to_date(F.col(ts)))
+
+
 def with_previous(
     df: DataFrame,
     key: str,

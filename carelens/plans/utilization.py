@@ -15,7 +15,7 @@ from carelens.functions.bands import AGE_GROUP_LABELS, ED_FREQUENCY_EDGES, ED_FR
 from carelens.functions.dates import days_between, hours_between, whole_days_between
 from carelens.functions.keywords import LOWER_ACUITY_GROUPS, lower_acuity_rank
 from carelens.operators.ranks import percentiles, running_totals, value_counts
-from carelens.operators.sequence import month_bucket, with_previous
+from carelens.operators.sequence import day_bucket, with_previous
 from carelens.operators.stats import box_stats, kruskal_wallis, mann_whitney, pearson, spearman
 from carelens.plans.common import (
     ACUTE_CLASSES, complete_grid, dbl, one_row_array, patients_with_age, pct, share_of_total, top_k, visits,
@@ -31,7 +31,7 @@ def acute_sequence(t, classes=ACUTE_CLASSES) -> DataFrame:
     acute = visits(t, F.col("encounterclass").isin(*classes)).select(
         "id", "patient", "encounterclass", "start", "stop", "total_claim_cost"
     )
-    seq = with_previous(acute, "patient", ["start", "id"], ["id", "encounterclass", "stop"], month_bucket("start"))
+    seq = with_previous(acute, "patient", ["start", "id"], ["id", "encounterclass", "stop"], day_bucket("start"))
     return seq.withColumn("days_since", days_between("prev_stop", "start"))
 
 
@@ -149,7 +149,7 @@ def class_transitions(spark: SparkSession, source) -> DataFrame:
     """How often a patient's next visit is of each class, given the current class."""
     t = open_tables(spark, source)
     v = visits(t).select("id", "patient", "start", "encounterclass")
-    s = with_previous(v, "patient", ["start", "id"], ["id", "encounterclass"], month_bucket("start"))
+    s = with_previous(v, "patient", ["start", "id"], ["id", "encounterclass"], day_bucket("start"))
     pairs = s.where(F.col("prev_id").isNotNull()).groupBy(
         F.col("prev_encounterclass").alias("from_class"), F.col("encounterclass").alias("to_class")
     ).agg(F.count(F.lit(1)).alias("transitions"))

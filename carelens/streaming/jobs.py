@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelens.functions.dates import days_between
-from carelens.operators.sequence import month_bucket, with_previous
+from carelens.operators.sequence import day_bucket, with_previous
 from carelens.plans.common import ACUTE_CLASSES
 from carelens.session import checkpoint_dir, ensure_utc
 from carelens.sources.schemas import SCHEMAS
@@ -151,7 +151,7 @@ _AFFECTED_SCHEMA = T.StructType([T.StructField("patient", T.StringType()), T.Str
 
 def _readmissions(acute: DataFrame, days: float) -> DataFrame:
     seq = with_previous(acute.select("id", "patient", "encounterclass", "start", "stop", "total_claim_cost"), "patient",
-                        ["start", "id"], ["id", "stop"], month_bucket("start"))
+                        ["start", "id"], ["id", "stop"], day_bucket("start"))
     gap = days_between("prev_stop", "start")
     return seq.where(gap.between(0, days)).select(
         "id", "patient", "encounterclass", "prev_id", gap.alias("days_between"), F.col("total_claim_cost").cast("double").alias("total_claim_cost"))

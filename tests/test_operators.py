@@ -62,7 +62,8 @@ def test_running_totals_with_text_buckets(spark):
         assert got[k] == pos
 
 
-def test_with_previous_matches_shift(spark):
+@pytest.mark.parametrize("bucketing", ["month", "day"])
+def test_with_previous_matches_shift(spark, bucketing):
     rnd = random.Random(3)
     rows = []
     for i in range(400):
@@ -70,8 +71,9 @@ def test_with_previous_matches_shift(spark):
         start = pd.Timestamp("2001-01-01", tz="UTC") + pd.Timedelta(days=rnd.randint(0, 3000), hours=rnd.randint(0, 23))
         rows.append((f"e{i:04d}", patient, start.to_pydatetime(), f"c{i % 5}"))
     df = spark.createDataFrame(rows, "id string, patient string, start timestamp, cls string")
-    from carelens.operators.sequence import month_bucket
-    got = {r["id"]: r["prev_cls"] for r in with_previous(df, "patient", ["start", "id"], ["cls"], month_bucket("start")).collect()}
+    from carelens.operators.sequence import day_bucket, month_bucket
+    bucket = (month_bucket if bucketing == "month" else day_bucket)("start")
+    got = {r["id"]: r["prev_cls"] for r in with_previous(df, "patient", ["start", "id"], ["cls"], bucket).collect()}
     pdf = pd.DataFrame(rows, columns=["id", "patient", "start", "cls"]).sort_values(["patient", "start", "id"])
     pdf["prev"] = pdf.groupby("patient")["cls"].shift(1)
     for _, r in pdf.iterrows():
