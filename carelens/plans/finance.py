@@ -8,6 +8,8 @@ dimension (one row per insurer), so it is broadcast to the visits.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -569,33 +571,40 @@ def cost_forecast(spark: SparkSession, source, fit_years: int = 10, horizon: int
     t = open_tables(spark, source)
     last = t.as_of.year - 1
     first = last - fit_years + 1
-    yearly = matched_visits(t).withColumn("year", F.year("start").cast("int")).where(
-        F.col("year").between(first, last)
+    # A plain timestamp range reaches the Parquet scan (row groups outside it are
+    # skipped) and is applied before repeated visits are removed.
+    window = (F.col("start") >= F.lit(_dt.datetime(first, 1, 1))) & (F.col("start") < F.lit(_dt.datetime(last + 1, 1, 1)))
+    yearly = visits(t, window).join(_payers(t), "payer", "inner").withColumn(
+        "year", F.year("start").cast("int")
     ).groupBy("payer_name", "encounterclass", "year").agg(F.sum("total_claim_cost").alias("_cost"))
-    grid = yearly.select("payer_name", "encounterclass").distinct().select(
-        "*", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("year"))
-    series = grid.join(yearly, ["payer_name", "encounterclass", "year"], "left").select(
-        "payer_name", "encounterclass", "year", dbl(F.coalesce("_cost", F.lit(0))).alias("actual_cost"))
-    x, y = F.col("year") - F.lit(first), F.col("actual_cost")
-    fit = series.groupBy("payer_name", "encounterclass").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(x).alias("_sx"), F.sum(y).alias("_sy"),
-        F.sum(x * x).alias("_sxx"), F.sum(x * y).alias("_sxy"), F.sum(y * y).alias("_syy"))
-    sxx = F.col("_sxx") - F.col("_sx") * F.col("_sx") / F.col("_n")
-    sxy = F.col("_sxy") - F.col("_sx") * F.col("_sy") / F.col("_n")
-    syy = F.col("_syy") - F.col("_sy") * F.col("_sy") / F.col("_n")
-    slope = F.try_divide(sxy, sxx)
-    lines = fit.select(
-        "payer_name", "encounterclass", slope.alias("slope"),
-        (F.col("_sy") / F.col("_n") - slope * F.col("_sx") / F.col("_n")).alias("_a"),
-        F.when(sxx > 0, F.when(syy > 0, sxy * sxy / (sxx * syy)).otherwise(F.lit(1.0))).alias("r2"))
-    ahead = lines.select("payer_name", "encounterclass",
-                         F.explode(F.sequence(F.lit(last + 1), F.lit(last + horizon))).alias("year"),
-                         F.lit(None).cast("double").alias("actual_cost"))
-    rows = series.withColumn("kind", F.lit("history")).unionByName(ahead.withColumn("kind", F.lit("forecast")))
-    return rows.join(lines, ["payer_name", "encounterclass"]).select(
+    # One row per (payer, class) holding its yearly costs, then one row per year of
+    # the fit and the forecast; the line is fitted with window sums over those
+    # few rows, so the visits are read and aggregated once.
+    pairs = yearly.groupBy("payer_name", "encounterclass").agg(
+        F.map_from_entries(F.collect_list(F.struct("year", "_cost"))).alias("_m"))
+    history = F.col("year") <= F.lit(last)
+    rows = pairs.select("payer_name", "encounterclass", "_m",
+                        F.explode(F.sequence(F.lit(first), F.lit(last + horizon))).alias("year")).select(
+        "payer_name", "encounterclass", "year",
+        F.when(history, F.lit("history")).otherwise(F.lit("forecast")).alias("kind"),
+        F.when(history, dbl(F.coalesce(F.try_element_at("_m", F.col("year")), F.lit(0)))).alias("actual_cost"))
+    w = Window.partitionBy("payer_name", "encounterclass")
+    x, y = F.when(history, F.col("year") - F.lit(first)), F.col("actual_cost")
+    n = F.count(y).over(w)
+    sx, sy = F.sum(x).over(w), F.sum(y).over(w)
+    sxx = F.sum(x * x).over(w) - sx * sx / n
+    sxy = F.sum(x * y).over(w) - sx * sy / n
+    syy = F.sum(y * y).over(w) - sy * sy / n
+    fitted = rows.select("*", sxx.alias("_sxx"), sxy.alias("_sxy"), syy.alias("_syy"),
+                         (sx / n).alias("_mx"), (sy / n).alias("_my"))
+    slope = F.try_divide(F.col("_sxy"), F.col("_sxx"))
+    intercept = F.col("_my") - slope * F.col("_mx")
+    return fitted.select(
         "payer_name", "encounterclass", "year", "kind", "actual_cost",
-        F.greatest(F.col("_a") + F.col("slope") * (F.col("year") - F.lit(first)), F.lit(0.0)).alias("trend_cost"),
-        "slope", "r2")
+        F.greatest(intercept + slope * (F.col("year") - F.lit(first)), F.lit(0.0)).alias("trend_cost"),
+        slope.alias("slope"),
+        F.when(F.col("_sxx") > 0, F.when(F.col("_syy") > 0, F.col("_sxy") * F.col("_sxy") / (F.col("_sxx") * F.col("_syy")))
+               .otherwise(F.lit(1.0))).alias("r2"))
 
 
 COST_FORECAST_SQL = """
