@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.bands import age_group
 from carelens.functions.dates import age_frozen_at_death, calendar_age, full_name
+from carelens.session import checkpoint_dir
 from carelens.sources.tables import Tables
 
 ACUTE_CLASSES = ("emergency", "inpatient")
@@ -114,3 +115,12 @@ def encounter_features(t: Tables) -> DataFrame:
         F.when(F.col("total_claim_cost").isNotNull() & F.col("payer_coverage").isNotNull(),
                dbl(F.col("total_claim_cost") - F.col("payer_coverage"))).alias("out_of_pocket"),
     )
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder (``spark.checkpoint.dir``)
+    and read back, for an input that a report reads many times (each rank test
+    reads its input several times). Later reads skip the joins that built it, and
+    a lost executor re-reads the files instead of recomputing them."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -18,7 +18,7 @@ from carelens.functions.dates import hours_between
 from carelens.operators.ranks import percentiles, running_totals, value_counts
 from carelens.operators.stats import box_stats, histogram, mann_whitney, moments, pearson, spearman
 from carelens.plans.common import (
-    complete_grid, dbl, one_row_array, patients_with_age, pct, ratio, top_k, visits,
+    complete_grid, dbl, materialize, one_row_array, patients_with_age, pct, ratio, top_k, visits,
 )
 from carelens.sources.tables import open_tables
 
@@ -404,8 +404,8 @@ def cost_drivers(spark: SparkSession, source) -> DataFrame:
     p = patients_with_age(t).select(F.col("id").alias("patient"), "age")
     v = visits(t).select("id", "patient", dbl("total_claim_cost").alias("cost"),
                          hours_between("start", "stop").alias("duration_hrs"))
-    rows = v.join(p, "patient", "left").join(kids, "id", "left")
     names = sorted(["cost", "age", "duration_hrs", "n_conditions", "n_procedures", "n_medications"])
+    rows = materialize(v.join(p, "patient", "left").join(kids, "id", "left").select(*names))
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
     aggs = []
     for a, b in pairs:

@@ -18,7 +18,8 @@ from carelens.operators.ranks import percentiles, running_totals, value_counts
 from carelens.operators.sequence import day_bucket, with_previous
 from carelens.operators.stats import box_stats, kruskal_wallis, mann_whitney, pearson, spearman
 from carelens.plans.common import (
-    ACUTE_CLASSES, complete_grid, dbl, one_row_array, patients_with_age, pct, share_of_total, top_k, visits,
+    ACUTE_CLASSES, complete_grid, dbl, materialize, one_row_array, patients_with_age, pct, share_of_total, top_k,
+    visits,
 )
 from carelens.sources.tables import open_tables
 
@@ -410,7 +411,7 @@ def los_drivers(spark: SparkSession, source) -> DataFrame:
     )
     cond = t.conditions.groupBy(F.col("encounter").alias("id")).agg(F.count(F.lit(1)).alias("condition_count"))
     rows = inp.join(cond, "id", "left").withColumn("condition_count", F.coalesce("condition_count", F.lit(0)))
-    rows = rows.withColumn("cost", dbl("total_claim_cost"))
+    rows = materialize(rows.withColumn("cost", dbl("total_claim_cost")).select("patient", "los", "cost", "condition_count"))
     long = rows.select(F.explode(F.array(
         F.struct(F.lit("spearman_conditions").alias("test"), F.col("los").alias("_a"), F.col("condition_count").cast("double").alias("_b")),
         F.struct(F.lit("spearman_cost").alias("test"), F.col("los").alias("_a"), F.col("cost").alias("_b")))).alias("_s")).select("_s.*")
