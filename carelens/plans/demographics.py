@@ -15,7 +15,7 @@ from carelens.operators.ranks import percentiles
 from carelens.operators.stats import (
     chi_square, histogram, jarque_bera, kruskal_wallis, mann_whitney,
 )
-from carelens.plans.common import dbl, patients_with_age, pct, ratio, top_k, visits
+from carelens.plans.common import dbl, materialize, patients_with_age, pct, ratio, top_k, visits
 from carelens.sources.tables import open_tables
 
 def _alive():
@@ -273,7 +273,8 @@ def disparity_tests(spark: SparkSession, source) -> DataFrame:
     visits, emergency visits and total cost."""
     t = open_tables(spark, source)
     p = t.patients.select(F.col("id").alias("patient"), "gender", "race")
-    rows = _per_patient_visits(t).join(p, "patient", "inner")
+    # One row per patient, read by every pass of both rank tests: written once.
+    rows = materialize(_per_patient_visits(t).join(p, "patient", "inner"))
     long = rows.select("gender", "race", F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in ("visits", "ed_visits", "total_cost")
     ])).alias("_m")).select("_m.metric", "_m.value", "gender", "race")

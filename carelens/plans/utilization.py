@@ -750,8 +750,8 @@ def high_utilizer_share(spark: SparkSession, source, fraction: float = 0.10) ->
     visit count (ties by patient id). Computed from running totals over visit
     counts, so the top set is never sorted in one task."""
     t = open_tables(spark, source)
-    per = visits(t).groupBy("patient").agg(
-        F.count(F.lit(1)).alias("visits"), F.coalesce(F.sum("total_claim_cost"), F.lit(0)).cast("double").alias("cost"))
+    per = materialize(visits(t).groupBy("patient").agg(
+        F.count(F.lit(1)).alias("visits"), F.coalesce(F.sum("total_claim_cost"), F.lit(0)).cast("double").alias("cost")))
     vc = value_counts(per.withColumn("_neg", -F.col("visits")), "_neg", (), {"vsum": F.col("visits"), "csum": F.col("cost")})
     rt = running_totals(vc, "_neg", (), ("cnt", "vsum", "csum"))
     k = F.floor(F.lit(fraction) * F.col("cnt_total"))
