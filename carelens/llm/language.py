@@ -1,9 +1,9 @@
 """Language identification with a bidirectional recurrent network over bytes.
 
 A gated recurrent unit reads each word forwards, another one backwards, and together
-they label every byte with language probabilities. The mean over all letters of a
-document gives its language. Words are read on their own, so each distinct word of a
-task is read once, however often it occurs.
+they label every byte of a word with language probabilities. The mean over all letters of a
+document gives its language. Words are read on their own, so each distinct word is
+read once by a worker, however often it occurs.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from carelens.llm.frames import held_out, read_table
 from carelens.llm.learning import sample_texts
-from carelens.llm.words import Words, blocks, words_of
+from carelens.llm.words import Words, blocks, kept_by_worker, words_of
 
 HIDDEN = 16
 LONGEST = 24  # longer words are read in pieces of so many bytes
@@ -26,7 +26,7 @@ UNKNOWN = "und"
 CACHED_WORDS = 1_000_000
 
 _BYTES = np.arange(256)
-IS_LETTER = (_BYTES >= 128) | ((_BYTES >= 97) & (_BYTES <= 122))
+LETTERS = (_BYTES >= 128) | ((_BYTES >= 97) & (_BYTES <= 122)) | ((_BYTES >= 65) & (_BYTES <= 90))
 
 
 def squash(x: np.ndarray) -> np.ndarray:
@@ -117,7 +117,7 @@ def train(texts: list[str], languages: list[str], steps: int = 500, batch: int =
     if not classes:
         return None
     network, rng = Network(classes), np.random.default_rng(seed)
-    words = words_of(pa.array(texts, pa.string()))
+    words = words_of(pa.array(texts, pa.string()), LETTERS)
     label = np.searchsorted(classes, languages)[words.text]
     groups = [x for x in (np.flatnonzero(label == k) for k in range(len(classes))) if len(x)]
     if not groups:
@@ -138,11 +138,10 @@ def word_votes(network: Network, words: Words, chosen: np.ndarray) -> np.ndarray
     """For each chosen word the sum of its letters' language probabilities, with their number at the end."""
     votes = np.zeros((len(chosen), len(network.classes) + 1), np.float32)
     order = np.argsort(words.end[chosen] - words.start[chosen])
-    for part in np.array_split(order, -(-len(order) // 4096)) if len(order) else []:
+    for part in np.array_split(order, -(-len(order) // 1024)) if len(order) else []:
         codes, mask, of = padded(words, chosen[part])
-        letters = mask * IS_LETTER[codes]
         odds = network.label(codes, mask)[0]
-        found = np.concatenate([np.einsum("wtc,wt->wc", odds, letters), letters.sum(1, keepdims=True)], 1)
+        found = np.concatenate([np.einsum("wtc,wt->wc", odds, mask), mask.sum(1, keepdims=True)], 1)
         np.add.at(votes, part[of], found)
     return votes
 
@@ -150,17 +149,20 @@ def word_votes(network: Network, words: Words, chosen: np.ndarray) -> np.ndarray
 def identify(network: Network | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width = len(network.classes) + 1 if network else 2
-        known, votes = np.zeros(0, np.uint64), np.zeros((0, width), np.float32)
+        version = network and network.weights["out"].tobytes()
+        seen = kept_by_worker("word languages", version, lambda: [np.zeros(0, np.uint64), np.zeros((0, width), np.float32)])
         for batch in blocks(batches):
-            words = words_of(batch.column("text"))
+            words = words_of(batch.column("text"), LETTERS)
             pooled = np.zeros((batch.num_rows, width))
             if network and len(words.hash):
                 distinct, first, of = np.unique(words.hash, return_index=True, return_inverse=True)
+                known, votes = seen
                 if len(known) > CACHED_WORDS:
                     known, votes = known[:0], votes[:0]
                 new = ~np.isin(distinct, known, assume_unique=True)
                 place = np.searchsorted(known, distinct[new])
                 known, votes = np.insert(known, place, distinct[new]), np.insert(votes, place, word_votes(network, words, first[new]), 0)
+                seen[:] = known, votes
                 each = votes[np.searchsorted(known, distinct)]
                 pooled = np.stack([np.bincount(words.text, each[of, k], batch.num_rows) for k in range(width)], 1)
             letters = np.maximum(pooled[:, -1:], 1)

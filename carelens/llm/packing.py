@@ -12,18 +12,20 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm.frames import read_table, saved
-from carelens.llm.words import blocks
+from carelens.llm.words import blocks, kept_by_worker
 
 MOST_TOKENS = 4096
 END_OF_TEXT = 2
-CACHED_WORDS = 400_000  # words whose ids a task remembers at a time
+CACHED_WORDS = 1_000_000  # words whose ids a worker remembers at a time
 
 
 def pack_histogram(counts: dict[int, int], most: int) -> list[tuple[tuple[int, ...], int]]:
@@ -74,45 +76,54 @@ def slots(patterns: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int, i
 class WordIds:
     """Token ids of texts through the ids of their words.
 
-    The tokenizer never joins what a space or line break parts, so each word is
-    encoded once and looked up from then on.
+    The tokenizer lowers case and never joins what white space parts, nor a word and the
+    punctuation after it. So each distinct word is encoded once and looked up from then on.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def learn(self, words: set[str]) -> None:
-        new = sorted(words - self.known.keys())
-        if not new:
-            return
+    def places(self, words: list[str]) -> np.ndarray:
+        """Where the ids of each distinct word are kept; new words are encoded first."""
+        new = [x for x in words if x not in self.known]
         if len(self.known) + len(new) > CACHED_WORDS:
-            self.known, self.ids, self.starts = {}, np.zeros(0, np.uint32), np.zeros(1, np.int64)
-            new = sorted(words)
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in found])])
-
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
-        split = [(x or "").replace("\n", " ").split(" ") for x in texts]
-        self.learn(set().union(*split))
-        for words in split:
-            at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-            length = self.starts[at + 1] - self.starts[at]
-            before = np.cumsum(length) - length
-            yield self.ids[np.arange(length.sum()) + np.repeat(self.starts[at] - before, length)]
-
-
-def cut_pieces(tokenizer: bytes | str, most: int, end: int):
+            self.forget()
+            new = words
+        if new:
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in found])])
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        texts = pc.fill_null(texts, "")
+        parted = pc.replace_substring_regex(pc.ascii_lower(texts), r"(\pL)([.,;:!?]+)(\s|$)", r"\1 \2\3")
+        split = pc.split_pattern(pc.replace_substring(parted, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        at = self.places(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        length = self.starts[at + 1] - self.starts[at]
+        after = np.append(0, np.cumsum(length))
+        ids = self.ids[np.arange(after[-1], dtype=np.int32) + np.repeat((self.starts[at] - after[:-1]).astype(np.int32), length)]
+        bounds = after[split.offsets.to_numpy()]
+        special = pc.match_substring(texts, "<|").to_pylist()  # perhaps a special token, which is matched before all else
+        for k, whole in enumerate(special):
+            yield np.array(self.tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids, np.uint32) if whole else ids[bounds[k] : bounds[k + 1]]
+
+
+def cut_pieces(tokenizer: str, most: int, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer)
+        words = kept_by_worker("word ids", tokenizer, lambda: WordIds(tokenizer))
         for batch in blocks(batches):
             rows = []
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text").to_pylist()), strict=True):
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), words.encode(batch.column("text")), strict=True):
                 ids = np.append(ids, np.uint32(end)).astype("<u4")
                 for start in range(0, len(ids), most):
                     piece = ids[start : start + most]

@@ -21,15 +21,6 @@ SENTENCES = 3
 LEAST_WORDS = 20
 LONG_SENTENCE = 20  # longer ones are cut at words that their own hash picks, so equal text is cut alike
 
-_INVERSE = np.uint64(pow(int(powers(2)[1]), -1, 1 << 64))
-
-
-def inverse_powers(count: int) -> np.ndarray:
-    out = np.full(count, _INVERSE, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
-
-
 def sentence_runs(sentences: int, least: int):
     """Hash each run of sentences: ``doc_id``, ``a`` and ``b`` (two hashes), and the bytes ``start`` to ``stop`` it covers."""
 
@@ -52,7 +43,7 @@ def sentence_runs(sentences: int, least: int):
             runs = np.flatnonzero(final < len(first))
             runs = runs[text[final[runs]] == text[runs]]
             begin, stop = first[runs], after[final[runs]]
-            scale, back = powers(count), inverse_powers(count)
+            scale, back = powers(count)
             keys = []
             for hashed in (words.hash, mix(words.hash ^ np.uint64(0x5DEECE66D))):
                 total = np.append(np.uint64(0), np.cumsum(hashed * scale))

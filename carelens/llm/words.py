@@ -7,6 +7,8 @@ alone and agree between processes and runs. Empty and null texts have no words.
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,13 +38,28 @@ _CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
-def powers(count: int) -> np.ndarray:
-    out = np.full(count, _STEP, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+_BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 
 
-_POWERS = powers(4096)
+class Powers:
+    """The first powers of the hash base and their inverses modulo 2**64, kept within a process."""
+
+    def __init__(self):
+        self.tables = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+    def __reduce__(self):  # tasks make their own instead of receiving these
+        return Powers, ()
+
+    def __call__(self, count: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.tables[0]) < count:
+            for k, base in enumerate((_STEP, _BACK)):
+                table = np.full(count + count // 4, base, np.uint64)
+                table[0] = 1
+                self.tables[k] = np.multiply.accumulate(table)
+        return self.tables[0][:count], self.tables[1][:count]
+
+
+powers = Powers()
 
 
 @dataclass
@@ -97,12 +114,12 @@ def words_of(texts: pa.Array, belongs: np.ndarray = NOT_SPACE) -> Words:
     if not len(start):
         none = np.zeros(0, np.int64)
         return Words(len(texts), data, offsets, none, none, none, np.zeros(0, np.uint64))
-    length = end - start
-    begins = np.cumsum(length) - length
-    place = np.arange(length.sum()) - np.repeat(begins, length)
-    longest = int(length.max())
-    table = _POWERS if longest <= len(_POWERS) else powers(longest)
-    hashed = mix(np.add.reduceat(_CODES[data[inside[:-1]]] * table[place], begins))
+    # A word's hash is a difference of running sums, shifted back to the word's own start.
+    scale, back = powers(len(data))
+    total = np.empty(len(data) + 1, np.uint64)
+    total[0] = 0
+    np.cumsum(_CODES[data] * scale, out=total[1:])
+    hashed = mix((total[end] - total[start]) * back[start])
     return Words(len(texts), data, offsets, np.searchsorted(offsets, start, "right") - 1, start, end, hashed)
 
 
@@ -118,6 +135,14 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", most: int =
             at = stop
 
 
+def kept_by_worker(name: str, version, make):
+    """An object that a Python worker keeps from task to task, until another version is asked for."""
+    store = vars(sys.modules.setdefault("_carelens_kept", types.ModuleType("_carelens_kept")))
+    if store.get(name, (None,))[0] != version:
+        store[name] = (version, make())
+    return store[name][1]
+
+
 def signed(x: np.ndarray) -> np.ndarray:
     """64-bit hashes as Spark's signed long."""
     return x.view(np.int64)
