@@ -80,7 +80,7 @@ def assign_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256,
     groups = saved(keep_latest(stream, folder))
 
     # Full bytes of each hit against those at the locator; copies of one text are spread over salts.
-    copies = texts.join(groups.where("group_size > 1"), "digest")
+    copies = saved(texts.join(groups.where("group_size > 1"), "digest"))
     is_kept = F.struct("doc_id", *LOCATOR) == F.col("keep")
     salts = F.ceil(F.col("group_size") / COPIES_PER_SALT).cast("int")
     kept = copies.where(is_kept).select("digest", F.explode(F.sequence(F.lit(1), salts)).alias("salt"), F.col("text").alias("kept_text"))
