@@ -21,7 +21,7 @@ TITLES = {"f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra",
 NAME = r"\p{Lu}[\p{L}'’-]*\p{Ll}"
 PATTERNS = {
     "email": r"[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "secret": r"(?<![0-9A-Za-z])(?=[0-9a-f]*[a-f])(?=[0-9a-f]*[0-9])[0-9a-f]{32,64}(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])(?=[a-f]*[0-9])[0-9a-f]{32,64}(?![0-9A-Za-z])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)",
     "card": r"(?<![\w.+-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
@@ -116,7 +116,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     Null texts stay null. Repeated rows are treated alike. Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("found", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # Every pattern needs a digit, an @ or a title; looking for those first spares most texts the long pattern.
+    titled = reduce(lambda a, b: a | b, (F.col("text").contains(x) for x in TITLES["f"] + TITLES["m"]))
+    docs = docs.withColumn("found", F.when(F.col("text").rlike("[0-9@]") | titled, F.regexp_extract_all("text", F.lit(ANY), F.lit(0))))
     some = docs.where(F.size("found") > 0)
     values = saved(some.select("doc_id", F.explode(F.array_distinct("found")).alias("value")))
     kind = kind_of(F.col("value"))
