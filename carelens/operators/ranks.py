@@ -10,6 +10,7 @@ matter: values are aggregated to one row each before any window runs.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,15 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 128
 
 
+def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on group columns, where NULL is a group like any other; without any, every row meets every row."""
+    keys = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in by]
+    other = right.select(*[F.col(c).alias(f"_key_{c}") for c in by], *[c for c in right.columns if c not in by])
+    if not keys:
+        return left.crossJoin(F.broadcast(other))
+    return left.join(other, reduce(lambda a, b: a & b, keys), how).drop(*[f"_key_{c}" for c in by])
+
+
 def _window(by: Sequence[str]):
     return Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
 
@@ -59,7 +69,7 @@ def running_totals(
         *[F.coalesce(F.sum(f"_{s}_b").over(before_bucket), F.lit(0)).alias(f"_{s}_off") for s in sums],
         *[F.sum(f"_{s}_b").over(whole).alias(f"{s}_total") for s in sums],
     )
-    joined = scanned.join(offsets, on=[*by, "_bucket"], how="inner")
+    joined = join_groups(scanned, offsets, [*by, "_bucket"])
     return joined.select(
         *base.columns,
         *[(F.col(f"_{s}_off") + F.col(f"_{s}_inb")).alias(f"{s}_before") for s in sums],

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.distributions import chi2_sf, erfc_p, t_two_sided_from_r
-from carelens.operators.ranks import mid_ranks, percentiles, running_totals, value_counts
+from carelens.operators.ranks import join_groups, mid_ranks, percentiles, running_totals, value_counts
 
 
 def _div(a: Column, b: Column) -> Column:
@@ -74,8 +74,7 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     def edge(k: Column) -> Column:
         return F.col("_lo") + k.cast("double") * (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
 
-    staged = df.where(v.isNotNull()).select(*by, v.alias("_v")).join(F.broadcast(rng), on=by, how="inner") if by \
-        else df.where(v.isNotNull()).select(v.alias("_v")).crossJoin(F.broadcast(rng))
+    staged = join_groups(df.where(v.isNotNull()).select(*by, v.alias("_v")), rng, by)
     raw = F.floor((F.col("_v") - F.col("_lo")) * F.lit(float(bins)) / (F.col("_hi") - F.col("_lo"))).cast("int")
     b0 = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
     fixed = (
@@ -85,7 +84,7 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     )
     counts = staged.select(*by, (fixed + 1).alias("bin")).groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = rng.select(*by, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    out = grid.join(counts, on=[*by, "bin"], how="left")
+    out = join_groups(grid, counts, [*by, "bin"], "left")
     return out.select(
         *by,
         F.col("bin").cast("int").alias("bin"),
@@ -104,7 +103,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     q = percentiles(df, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by)
     v = F.col(value).cast("double")
     rows = df.where(v.isNotNull()).select(*by, v.alias("_v"))
-    joined = rows.join(F.broadcast(q), on=by, how="inner") if by else rows.crossJoin(F.broadcast(q))
+    joined = join_groups(rows, q, by)
     iqr = F.col("q3") - F.col("q1")
     lo_fence = F.col("q1") - 1.5 * iqr
     hi_fence = F.col("q3") + 1.5 * iqr

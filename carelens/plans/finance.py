@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.bands import AGE_GROUP_LABELS
 from carelens.functions.dates import hours_between
-from carelens.operators.ranks import percentiles, running_totals, value_counts
+from carelens.operators.ranks import join_groups, percentiles, running_totals, value_counts
 from carelens.operators.stats import box_stats, histogram, mann_whitney, moments, pearson, spearman
 from carelens.plans.common import (
     complete_grid, dbl, materialize, one_row_array, patients_with_age, pct, ratio, top_k, visits,
@@ -167,7 +167,7 @@ def cost_by_class(spark: SparkSession, source) -> DataFrame:
         dbl(F.avg("total_claim_cost")).alias("avg_cost"), dbl(F.max("total_claim_cost")).alias("max_cost"),
         dbl(F.sum("payer_coverage")).alias("total_covered"), dbl(F.sum(oop())).alias("total_out_of_pocket"))
     med = percentiles(v, "total_claim_cost", {"median_cost": 0.5}, ["encounterclass"])
-    return agg.join(med, "encounterclass", "left").select(
+    return join_groups(agg, med, ["encounterclass"], "left").select(
         "encounterclass", "encounters", "total_cost", "avg_cost", "median_cost", "max_cost", "total_covered",
         "total_out_of_pocket")
 
@@ -436,7 +436,7 @@ def cost_by_class_age(spark: SparkSession, source) -> DataFrame:
         F.count(F.lit(1)).alias("visits"), dbl(F.avg("total_claim_cost")).alias("avg_cost"))
     labels = spark.createDataFrame([(list(AGE_GROUP_LABELS),)], "_vals array<string>")
     grid = complete_grid(cells, ["encounterclass"], labels, "age_group")
-    return grid.join(cells, ["encounterclass", "age_group"], "left").select(
+    return join_groups(grid, cells, ["encounterclass", "age_group"], "left").select(
         "encounterclass", "age_group", F.coalesce("visits", F.lit(0)).cast("bigint").alias("visits"), "avg_cost")
 
 
@@ -451,8 +451,8 @@ j AS (SELECT e.encounterclass, e.total_claim_cost,
 k AS (SELECT * FROM j WHERE age_group IS NOT NULL),
 g AS (SELECT c.encounterclass, l.age_group FROM (SELECT DISTINCT encounterclass FROM k) c,
         (VALUES ('0-17'), ('18-34'), ('35-49'), ('50-64'), ('65-79'), ('80+')) l(age_group))
-SELECT g.encounterclass, g.age_group, count(k.encounterclass) AS visits, avg(k.total_claim_cost)::DOUBLE AS avg_cost
-FROM g LEFT JOIN k ON k.encounterclass = g.encounterclass AND k.age_group = g.age_group GROUP BY 1, 2
+SELECT g.encounterclass, g.age_group, count(k.age_group) AS visits, avg(k.total_claim_cost)::DOUBLE AS avg_cost
+FROM g LEFT JOIN k ON k.encounterclass IS NOT DISTINCT FROM g.encounterclass AND k.age_group = g.age_group GROUP BY 1, 2
 """
 
 
@@ -545,15 +545,16 @@ q AS (SELECT encounterclass, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5)
 SELECT e.encounterclass, count(*) AS n, any_value(q1) AS q1, any_value(median) AS median, any_value(q3) AS q3,
        min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS whisker_lo, max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS whisker_hi,
        count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS outliers
-FROM e JOIN q USING (encounterclass) GROUP BY 1
+FROM e JOIN q ON e.encounterclass IS NOT DISTINCT FROM q.encounterclass GROUP BY 1
 """
 
 
 # ---------------------------------------------------------------- forecast
 
-def cost_forecast(spark: SparkSession, source, fit_years: int = 10, horizon: int = 3) -> DataFrame:
+def cost_forecast(spark: SparkSession, source, fit_years: int | None = None, horizon: int = 3) -> DataFrame:
     """Yearly claim cost by payer and visit class, a least-squares line through
-    the last ``fit_years`` full calendar years, and its forecast ``horizon`` years on.
+    its full calendar years, and its forecast ``horizon`` years on. The line starts with
+    the first year that has a visit, or ``fit_years`` years before the extract's if given.
 
     The extract's own year is partial, so the fit ends the year before it. A year
     without visits for a payer and class counts as zero cost. Each (payer, class)
@@ -570,10 +571,12 @@ def cost_forecast(spark: SparkSession, source, fit_years: int = 10, horizon: int
     """
     t = open_tables(spark, source)
     last = t.as_of.year - 1
-    first = last - fit_years + 1
+    first = last - fit_years + 1 if fit_years else None
     # A plain timestamp range reaches the Parquet scan (row groups outside it are
     # skipped) and is applied before repeated visits are removed.
-    window = (F.col("start") >= F.lit(_dt.datetime(first, 1, 1))) & (F.col("start") < F.lit(_dt.datetime(last + 1, 1, 1)))
+    window = F.col("start") < F.lit(_dt.datetime(last + 1, 1, 1))
+    if first:
+        window &= F.col("start") >= F.lit(_dt.datetime(first, 1, 1))
     yearly = visits(t, window).join(_payers(t), "payer", "inner").withColumn(
         "year", F.year("start").cast("int")
     ).groupBy("payer_name", "encounterclass", "year").agg(F.sum("total_claim_cost").alias("_cost"))
@@ -584,12 +587,12 @@ def cost_forecast(spark: SparkSession, source, fit_years: int = 10, horizon: int
         F.map_from_entries(F.collect_list(F.struct("year", "_cost"))).alias("_m"))
     history = F.col("year") <= F.lit(last)
     rows = pairs.select("payer_name", "encounterclass", "_m",
-                        F.explode(F.sequence(F.lit(first), F.lit(last + horizon))).alias("year")).select(
+                        F.explode(F.sequence(F.lit(first) if first else F.array_min(F.map_keys("_m")), F.lit(last + horizon))).alias("year")).select(
         "payer_name", "encounterclass", "year",
         F.when(history, F.lit("history")).otherwise(F.lit("forecast")).alias("kind"),
         F.when(history, dbl(F.coalesce(F.try_element_at("_m", F.col("year")), F.lit(0)))).alias("actual_cost"))
     w = Window.partitionBy("payer_name", "encounterclass")
-    x, y = F.when(history, F.col("year") - F.lit(first)), F.col("actual_cost")
+    x, y = F.when(history, F.col("year") - F.lit(last)), F.col("actual_cost")
     n = F.count(y).over(w)
     sx, sy = F.sum(x).over(w), F.sum(y).over(w)
     sxx = F.sum(x * x).over(w) - sx * sx / n
@@ -601,7 +604,7 @@ def cost_forecast(spark: SparkSession, source, fit_years: int = 10, horizon: int
     intercept = F.col("_my") - slope * F.col("_mx")
     return fitted.select(
         "payer_name", "encounterclass", "year", "kind", "actual_cost",
-        F.greatest(intercept + slope * (F.col("year") - F.lit(first)), F.lit(0.0)).alias("trend_cost"),
+        F.greatest(intercept + slope * (F.col("year") - F.lit(last)), F.lit(0.0)).alias("trend_cost"),
         slope.alias("slope"),
         F.when(F.col("_sxx") > 0, F.when(F.col("_syy") > 0, F.col("_sxy") * F.col("_sxy") / (F.col("_sxx") * F.col("_syy")))
                .otherwise(F.lit(1.0))).alias("r2"))
@@ -610,9 +613,9 @@ def cost_forecast(spark: SparkSession, source, fit_years: int = 10, horizon: int
 COST_FORECAST_SQL = """
 WITH e AS (SELECT DISTINCT e.*, p.name AS payer_name FROM encounters e JOIN payers p ON p.id = e.payer),
 y AS (SELECT payer_name, encounterclass, year(start)::INTEGER AS year, sum(total_claim_cost)::DOUBLE AS cost
-      FROM e WHERE year(start) BETWEEN 2010 AND 2019 GROUP BY ALL),
+      FROM e WHERE year(start) <= 2019 GROUP BY ALL),
 s AS (SELECT g.payer_name, g.encounterclass, r.range::INTEGER AS year, coalesce(y.cost, 0)::DOUBLE AS actual_cost
-      FROM (SELECT DISTINCT payer_name, encounterclass FROM y) g CROSS JOIN range(2010, 2020) r
+      FROM (SELECT payer_name, encounterclass, min(year) AS first FROM y GROUP BY ALL) g JOIN range(1900, 2020) r ON r.range >= g.first
       LEFT JOIN y ON y.payer_name = g.payer_name AND y.encounterclass = g.encounterclass AND y.year = r.range),
 l AS (SELECT payer_name, encounterclass, regr_slope(actual_cost, year) AS slope,
              regr_intercept(actual_cost, year) AS a, regr_r2(actual_cost, year) AS r2 FROM s GROUP BY ALL),

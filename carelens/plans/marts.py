@@ -19,12 +19,7 @@ from carelens.operators.ranks import percentiles
 from carelens.plans import demographics, finance, providers, treatments, utilization
 from carelens.plans.common import ACUTE_CLASSES, dbl, patients_with_age, pct, ratio, visits
 from carelens.sources.tables import open_tables
-from carelens.sources.writers import replace_table
-
-
-def default_destination(spark: SparkSession, *parts: str) -> str:
-    base = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
-    return "/".join([base, "carelens", *parts])
+from carelens.sources.writers import default_destination, replace_table
 
 
 # ---------------------------------------------------------------- patient view

@@ -4,7 +4,7 @@ write the patient view, the ten summary marts and the star schema, and report
 
 Every table is written whole through :func:`carelens.sources.writers.replace_table`
 (a reader never sees a half-written table), and each finished step leaves a marker
-under ``<dest>/_steps`` naming the source it was built from. A rerun after a stop
+under ``<dest>/_steps`` naming the source files it was built from. A rerun after a stop
 at any point skips the steps whose marker names the same source and redoes the
 rest, so it ends with the same tables and the same returned rows. Steps after the
 load read the written warehouse tables, not the raw extracts; the data-quality
@@ -16,9 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.plans import marts, quality, utilization
-from carelens.plans.marts import default_destination
 from carelens.sources.tables import Tables, open_tables
-from carelens.sources.writers import read_marker, replace_table, write_marker
+from carelens.sources.writers import default_destination, files_state, read_marker, replace_table, write_marker
 
 STEPS = ("load", "quality", "patient_view", "marts", "star_schema", "readmission_report")
 
@@ -34,8 +33,9 @@ QUALITY_REPORTS = {
 }
 
 
-def _source_label(source) -> str:
-    return source.root if isinstance(source, Tables) else str(source).rstrip("/")
+def _source_label(spark: SparkSession, source) -> str:
+    root = source.root if isinstance(source, Tables) else str(source).rstrip("/")
+    return f"{root} {files_state(spark, root)}"
 
 
 def build_analysis_warehouse(spark: SparkSession, source, dest: str | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def build_analysis_warehouse(spark: SparkSession, source, dest: str | None = Non
     (readmit_type, readmissions, avg_readmit_cost, avg_days_between)."""
     raw = open_tables(spark, source)
     dest = (dest or default_destination(spark, "analysis_warehouse")).rstrip("/")
-    label = _source_label(source)
+    label = _source_label(spark, source)
     warehouse = f"{dest}/warehouse"
 
     def done(step: str) -> bool:

@@ -9,12 +9,12 @@ copies, so :attr:`Tables.encounters_once` keeps one row per visit id; the plain
 from __future__ import annotations
 
 import datetime as _dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.session import ensure_utc
 from carelens.sources.schemas import SCHEMAS, TABLE_NAMES, check_schema
+from carelens.sources.writers import path_exists
 
 # The extract date of the source data: no visit starts later.
 AS_OF = _dt.date(2020, 4, 1)
@@ -33,9 +33,7 @@ class Tables:
 
     def path(self, name: str) -> str:
         candidate = f"{self.root}/{name}.parquet"
-        if os.path.exists(candidate) or "://" in candidate:
-            return candidate
-        return f"{self.root}/{name}"
+        return candidate if path_exists(self.spark, candidate) else f"{self.root}/{name}"
 
     def table(self, name: str) -> DataFrame:
         """One raw table with its declared columns, in declared order."""

@@ -10,6 +10,8 @@ same code runs on local disk, HDFS or an object store connector.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def default_destination(spark: SparkSession, *parts: str) -> str:
+    """A folder below the warehouse folder, which on a cluster must be one that all executors share."""
+    base = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
+    unset = base.removeprefix("file:").replace("//", "/") == os.path.join(os.getcwd(), "spark-warehouse")
+    if unset and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.sql.warehouse.dir to a shared folder, or name a destination")
+    return "/".join([base, "carelens", *parts])
+
+
 def replace_table(df: DataFrame, dest: str, fmt: str = "parquet", header: bool = True) -> str:
     """Write ``df`` to ``dest`` so that it replaces any earlier table there whole."""
     spark = df.sparkSession
@@ -40,16 +51,30 @@ def replace_table(df: DataFrame, dest: str, fmt: str = "parquet", header: bool =
         writer.format(fmt).save(staging)
     fs, final = _fs(spark, dest)
     jvm = spark._jvm
+    aside = None
     if fs.exists(final):
         aside = jvm.org.apache.hadoop.fs.Path(f"{parent}/_replaced/{name}-{token}")
         fs.mkdirs(aside.getParent())
-        fs.rename(final, aside)
+        if not fs.rename(final, aside):
+            raise OSError(f"could not move {dest} aside")
     fs.mkdirs(final.getParent())
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final):
+        if aside:
+            fs.rename(aside, final)
         raise OSError(f"could not move {staging} to {dest}")
     return dest
 
 
+def files_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of all files below a path, to notice changed input."""
+    fs, root = _fs(spark, path)
+    files, found = fs.listFiles(root, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file (used to record finished steps of a run)."""
     fs, p = _fs(spark, path)

@@ -41,9 +41,13 @@ class BatchLog:
             df.write.mode("errorifexists").parquet(path)
             written[name] = path
         self._fs.mkdirs(self._Path(f"{self.root}/_commits"))
-        out = self._fs.create(self._marker(batch_id), False)
+        # Written under another name first, so that a marker is either whole or absent.
+        draft = self._Path(f"{self.root}/_drafts/{batch_id:012d}-{token}")
+        out = self._fs.create(draft, False)
         out.write(bytearray(json.dumps(written).encode("utf-8")))
         out.close()
+        if not self._fs.rename(draft, self._marker(batch_id)):
+            raise OSError(f"could not commit batch {batch_id}")
 
     def _paths(self, name: str) -> list[str]:
         commits = self._Path(f"{self.root}/_commits")

@@ -13,7 +13,6 @@ micro-batch, which streams the stored table without shuffling it.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,19 +24,20 @@ from carelens.operators.sequence import day_bucket, with_previous
 from carelens.plans.common import ACUTE_CLASSES
 from carelens.session import checkpoint_dir, ensure_utc
 from carelens.sources.schemas import SCHEMAS
+from carelens.sources.writers import path_exists
 from carelens.streaming.batch_log import BatchLog
 
 VISIT_SCHEMA = SCHEMAS["encounters"]
 
 
-def visit_stream_path(source: str) -> str:
+def visit_stream_path(spark: SparkSession, source: str) -> str:
     """The folder of visit extract files under ``source``; a single extract file
     ``encounters.parquet`` is matched through a one-file glob."""
     source = source.rstrip("/")
     folder = f"{source}/encounters"
-    if os.path.isdir(folder):
+    if path_exists(spark, folder):
         return folder
-    if os.path.isfile(f"{source}/encounters.parquet"):
+    if path_exists(spark, f"{source}/encounters.parquet"):
         return f"{source}/encounters.parque[t]"
     return source
 
@@ -85,7 +85,7 @@ def encounters_incremental_merge(spark: SparkSession, source, dest: str | None =
         stored = log.read("visits", VISIT_SCHEMA)
         log.commit(batch_id, {"visits": _fresh(batch, stored)})
 
-    _run(spark, visit_stream_path(str(source)), checkpoint, handle, max_files_per_trigger)
+    _run(spark, visit_stream_path(spark, str(source)), checkpoint, handle, max_files_per_trigger)
     return log.read("visits", VISIT_SCHEMA)
 
 
@@ -132,12 +132,14 @@ def utilization_monthly_stream(spark: SparkSession, source, dest: str | None = N
         fresh = _fresh(batch, log.read("visits", VISIT_SCHEMA))
         keys = fresh.select(F.year("start").alias("year"), F.month("start").alias("month"), "encounterclass",
                             "patient").distinct()
-        stored_keys = log.read("keys", _KEY_SCHEMA).join(keys.select("patient").distinct(), "patient", "left_semi")
-        new_keys = keys.join(stored_keys, [*_MONTH_GROUP, "patient"], "left_anti")
+        stored_keys = log.read("keys", _KEY_SCHEMA).alias("k").join(
+            keys.select(F.col("patient").alias("_p")).distinct(), F.col("k.patient").eqNullSafe(F.col("_p")), "left_semi")
+        same = [keys[c].eqNullSafe(stored_keys[c]) for c in (*_MONTH_GROUP, "patient")]
+        new_keys = keys.join(stored_keys, same, "left_anti")
         monthly = _monthly_update(fresh, new_keys, log.read_latest("monthly", _MONTHLY_SCHEMA))
         log.commit(batch_id, {"visits": fresh, "keys": new_keys, "monthly": monthly})
 
-    _run(spark, visit_stream_path(str(source)), checkpoint, handle, max_files_per_trigger)
+    _run(spark, visit_stream_path(spark, str(source)), checkpoint, handle, max_files_per_trigger)
     return log.read_latest("monthly", _MONTHLY_SCHEMA).select(
         *_MONTH_GROUP, "encounters", "unique_patients", F.col("total_cost").cast("double").alias("total_cost"))
 
@@ -179,7 +181,7 @@ def readmission_events_stream(spark: SparkSession, source, dest: str | None = No
         log.commit(batch_id, {"acute": fresh, "readmissions": rows,
                               "affected": affected.withColumn("_batch", F.lit(batch_id).cast("bigint"))})
 
-    _run(spark, visit_stream_path(str(source)), checkpoint, handle, max_files_per_trigger)
+    _run(spark, visit_stream_path(spark, str(source)), checkpoint, handle, max_files_per_trigger)
     latest = log.read("affected", _AFFECTED_SCHEMA).groupBy("patient").agg(F.max("_batch").alias("_batch"))
     return log.read("readmissions", _READMIT_SCHEMA).join(latest, ["patient", "_batch"], "inner").select(
         "id", "patient", "encounterclass", "prev_id", "days_between", "total_claim_cost")
