@@ -20,8 +20,11 @@ from pyspark.errors import AnalysisException
 
 from carelens.llm.frames import read_table, saved, shared_folder
 
-STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk; without reserved space, as a small part of the state would reserve more than it fills.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 COPIES_PER_SALT = 1000
 LOCATOR = ["file", "row"]
 
@@ -39,8 +42,9 @@ def keep_latest(arrivals: DataFrame, folder: str) -> DataFrame:
     """
     spark = arrivals.sparkSession
     entries = arrivals.groupBy("digest").agg(F.max(F.struct("doc_id", *LOCATOR)).alias("keep"), F.count("*").alias("group_size"))
-    before = spark.conf.get(STORE)
-    spark.conf.set(STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         query = (
             entries.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True)
@@ -48,7 +52,8 @@ def keep_latest(arrivals: DataFrame, folder: str) -> DataFrame:
             .start()
         )
     finally:
-        spark.conf.set(STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     query.awaitTermination()
     schema = entries.schema.add("arrived", "long")
     changes = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(f"{folder}/entries")
