@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.distributions import chi2_sf, erfc_p, t_two_sided_from_r
@@ -56,11 +56,12 @@ def jarque_bera(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
 
 # ---------------------------------------------------------------- histograms
 
-def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
+def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = (), density: bool = False) -> DataFrame:
     """Equal-width bins from the minimum to the maximum, empty bins included.
 
     Bin i (1-based) holds lo_i <= v < hi_i; the last bin also holds its upper edge.
-    A zero range is widened by 0.5 each way. Returns by..., bin, bin_lo, bin_hi, count.
+    A zero range is widened by 0.5 each way. Returns by..., bin, bin_lo, bin_hi, count;
+    with ``density`` also the height that gives each group's bars a total area of one.
     """
     by = list(by)
     v = F.col(value).cast("double")
@@ -85,12 +86,15 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     counts = staged.select(*by, (fixed + 1).alias("bin")).groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = rng.select(*by, "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = join_groups(grid, counts, [*by, "bin"], "left")
+    rows = F.sum("count").over(Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0)))
+    height = F.coalesce(F.col("count"), F.lit(0)) * F.lit(float(bins)) / (rows * (F.col("_hi") - F.col("_lo")))
     return out.select(
         *by,
         F.col("bin").cast("int").alias("bin"),
         edge(F.col("bin") - 1).alias("bin_lo"),
         edge(F.col("bin")).alias("bin_hi"),
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+        *([height.alias("density")] if density else []),
     )
 
 
