@@ -20,14 +20,15 @@ from carelens.llm.frames import read_table, saved
 TITLES = {"f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία"], "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Κύριος"]}
 NAME = r"\p{Lu}[\p{L}'’-]*\p{Ll}"
 PATTERNS = {
-    "email": r"[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![A-Za-z0-9])[A-Za-z0-9][\w.+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"(?<![0-9A-Za-z])(?=[a-f]*[0-9])[0-9a-f]{32,64}(?![0-9A-Za-z])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)",
     "card": r"(?<![\w.+-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])",
     "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
     "name": r"(?<!\p{L})(?:" + "|".join(TITLES["f"] + TITLES["m"]) + r")\.? " + NAME + "(?: " + NAME + "){0,2}",
 }
-ANY = "(?:" + "|".join(x.replace(r"([ -]?)", "(?<gap>[ -]?)").replace(r"\1", r"\k<gap>") for x in PATTERNS.values()) + ")"
+# Nothing is found inside a word, so most places are passed over after one look.
+ANY = "(?<![A-Za-z])(?:" + "|".join(x.replace(r"([ -]?)", "(?<gap>[ -]?)").replace(r"\1", r"\k<gap>") for x in PATTERNS.values()) + ")"
 # Invented names by gender and script: given names, then syllables of surnames.
 GIVEN = {
     "f": {"latin": "Anna Clara Emma Helen Julia Laura Maria Nora", "cyrillic": "Анна Вера Дарья Елена Ирина Мария Нина Ольга", "greek": "Άννα Ελένη Ειρήνη Ζωή Μαρία Νίκη Σοφία Χλόη"},
@@ -119,7 +120,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     # Every pattern needs a digit, an @ or a title; looking for those first spares most texts the long pattern.
     titled = reduce(lambda a, b: a | b, (F.col("text").contains(x) for x in TITLES["f"] + TITLES["m"]))
-    docs = docs.withColumn("found", F.when(F.col("text").rlike("[0-9@]") | titled, F.regexp_extract_all("text", F.lit(ANY), F.lit(0))))
+    # Written once: reading texts again costs less than searching them again.
+    docs = saved(docs.withColumn("found", F.when(F.col("text").rlike("[0-9@]") | titled, F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))))
     some = docs.where(F.size("found") > 0)
     values = saved(some.select("doc_id", F.explode(F.array_distinct("found")).alias("value")))
     kind = kind_of(F.col("value"))
