@@ -31,6 +31,7 @@ from carelens.llm.words import blocks, mix, signed, words_of
 
 NGRAM = 3
 PERCENT = 90
+CORPUS_NGRAM, CORPUS_PERCENT = 5, 80  # what a corpus keeps only one document of
 GROUP_NGRAMS = 2_000_000  # n-grams of one search block; sets the memory of a task
 
 
@@ -251,5 +252,5 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keep_one_per_component(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop all but the document with the smallest doc_id of each component of near copies."""
-    extra = link_documents(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    extra = link_documents(docs, CORPUS_NGRAM, CORPUS_PERCENT).where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)

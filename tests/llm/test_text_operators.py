@@ -59,11 +59,11 @@ def test_components(spark):
     assert found == {k: 1 for k in range(1, 31)} | {40: 40, 41: 40, 50: 40}
 
 
-def linked(texts: dict, percent: int = 90) -> dict[int, tuple[int, int]]:
+def linked(texts: dict, percent: int = 90, ngram: int = 3) -> dict[int, tuple[int, int]]:
     sets = {}
     for k, text in texts.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
-        sets[k] = {tuple(words[i : i + 3]) for i in range(len(words) - 2)} or ({tuple(words)} if words else set())
+        sets[k] = {tuple(words[i : i + ngram]) for i in range(len(words) - ngram + 1)} or ({tuple(words)} if words else set())
     parent = {k: k for k in sets}
 
     def root(k):
@@ -83,6 +83,16 @@ def test_near_copies_match_all_pairs(docs, texts, group_ngrams):
     assert found == linked(texts)
 
 
+def test_corpus_keeps_one_of_looser_near_copies(spark, texts):
+    long = {100 + k: sentences(300 + k, 20) for k in range(4)}
+    looser = {k + 10: " ".join("changed" if i in (20, 50, 80) else w for i, w in enumerate(text.split())) for k, text in long.items()}
+    given = texts | long | looser
+    first = {k for k, (_, component) in linked(given, 80, 5).items() if k == component}
+    assert not first & set(looser) and set(looser) <= {k for k, (_, component) in linked(given).items() if k == component}
+    rows = spark.createDataFrame([(k, v, "xx", "clash") for k, v in given.items()], SCHEMA)
+    assert {r.doc_id for r in near_copies.keep_one_per_component(spark, rows, "").collect()} == first
+
+
 def test_near_copies_of_nothing(spark, empty):
     assert near_copies.link_documents(empty).count() == 0
     assert [tuple(r) for r in near_copies.link_documents(spark.createDataFrame([(None, "a b c d", None, None)], SCHEMA)).collect()] == [(None, 2, None)]
