@@ -192,6 +192,21 @@ def test_leaked_benchmark_items(spark, docs, texts, empty):
     assert decontamination.find_leaks(empty, benchmark).count() == 0 and decontamination.find_leaks(corpus, empty.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
 
 
+def test_short_rephrased_items_of_a_large_benchmark(spark):
+    rng = np.random.default_rng(5)
+    common = 1 / np.arange(20, 20_020)
+    draw = lambda count: [f"w{k}" for k in rng.choice(20_000, count, p=common / common.sum())]
+    items = [draw(15) for _ in range(2000)]
+    rows = []
+    for k, item in enumerate(items[:400]):
+        kept = set(rng.choice(12, 6, replace=False).tolist())
+        rephrased = [w if i in kept or i >= 12 else f"other{rng.integers(10_000)}" for i, w in enumerate(item)]
+        rows.append((k, " ".join([*draw(60), *rephrased, *draw(60)])))
+    benchmark = spark.createDataFrame([(k, f"{' '.join(x[:12])}. {' '.join(x[12:])}") for k, x in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()}
+    assert sum((k, k) in found for k in range(400)) >= 380
+
+
 def test_recurrent_network_gradient():
     network, rng = language.Network(["a", "b"], 3), np.random.default_rng(1)
     network.weights = {k: v.astype(float) for k, v in network.weights.items()}
