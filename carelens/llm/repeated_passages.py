@@ -1,8 +1,13 @@
 """Removal of passages that stand in several documents.
 
-From every sentence on, the shortest run of at least three sentences and twenty words is
-hashed. Runs that occur more than once in the corpus are repeated; the first occurrence,
-by doc_id and place, stays, and sentences that any other one covers are removed.
+A run of twenty words that occurs more than once in the corpus is repeated. The first
+occurrence, by doc_id and place, stays, and words that any other one covers are removed,
+wherever sentences begin or end.
+
+Hashing all runs of a corpus would take several times its space. So shorter runs are
+looked at first, and of those only the ones with the smallest hash among their neighbours.
+The choice depends on the words alone, and every run of twenty words holds a chosen one. Whole
+runs are then hashed only around chosen ones that occur more than once.
 """
 
 from __future__ import annotations
@@ -14,44 +19,63 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm.frames import read_table
+from carelens.llm.frames import read_table, saved
 from carelens.llm.words import blocks, mix, powers, signed, words_of
 
-SENTENCES = 3
 LEAST_WORDS = 20
-LONG_SENTENCE = 20  # longer ones are cut at words that their own hash picks, so equal text is cut alike
+SAMPLE_WORDS = 12  # length of the shorter runs
 
-def sentence_runs(sentences: int, least: int):
-    """Hash each run of sentences: ``doc_id``, ``a`` and ``b`` (two hashes), and the bytes ``start`` to ``stop`` it covers."""
+
+def chosen_runs(least: int, short: int):
+    """Runs of ``short`` words with the smallest hash in some run of ``least`` words: ``doc_id``, ``place`` of the first word, ``hash``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             words = words_of(batch.column("text"))
-            count = len(words.hash)
-            if not count:
+            at, hashes = words.ngrams(short)
+            width = least - short + 1
+            if len(at) < width:
                 continue
-            last = np.append(words.text[1:] != words.text[:-1], True)
-            lines = np.append(0, np.cumsum(words.data == 10))
-            ends = last | np.isin(words.data[words.end - 1], [33, 46, 63]) | np.append(lines[words.start[1:]] > lines[words.end[:-1]], True)
-            of = np.cumsum(np.append(0, ends[:-1]))
-            ends |= (np.bincount(of)[of] > LONG_SENTENCE) & (words.hash % np.uint64(8) == 0)
-            first = np.append(0, np.flatnonzero(ends[:-1]) + 1)  # first word of each sentence
-            after = np.append(first[1:], count)
-            text = words.text[first]
-            enough = np.searchsorted(after, first + least)
-            final = np.maximum(np.arange(len(first)) + sentences - 1, enough)
-            runs = np.flatnonzero(final < len(first))
-            runs = runs[text[final[runs]] == text[runs]]
-            begin, stop = first[runs], after[final[runs]]
+            windows = np.lib.stride_tricks.sliding_window_view(hashes, width)
+            inside = words.text[at[: len(windows)]] == words.text[at[width - 1 :]]
+            # Equal hashes in a window all count, so the choice is the same in every text.
+            smallest = np.where(inside, windows.min(1), 0)
+            chosen = np.zeros(len(at), bool)
+            for k in range(width):
+                chosen[k : k + len(windows)] |= inside & (hashes[k : k + len(windows)] == smallest)
+            text = words.text[at[chosen]]
+            columns = [pa.array((at[chosen] - words.bounds()[text]).astype(np.int32)), pa.array(signed(hashes[chosen]))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), *columns], ["doc_id", "place", "hash"])
+
+    return run
+
+
+def whole_runs(least: int, short: int):
+    """Runs of ``least`` words that hold a run at one of ``places``: ``doc_id``, ``a`` and ``b`` (two hashes), and the bytes ``start`` to ``stop`` it covers."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            words = words_of(batch.column("text"))
+            count, bounds = len(words.hash), words.bounds()
+            places = batch.column("places")
+            owner = np.repeat(np.arange(batch.num_rows), np.diff(places.offsets.to_numpy()))
+            hit = places.flatten().to_numpy() + bounds[owner]
+            real = hit < bounds[owner + 1]  # another row may share the doc_id and have a longer text
+            hit, owner = hit[real], owner[real]
+            near = np.bincount(np.maximum(hit - (least - short), bounds[owner]), minlength=count + 1) - np.bincount(hit + 1, minlength=count + 1)
+            begin = np.flatnonzero(np.cumsum(near)[:-1] > 0)
+            begin = begin[begin + least <= count]
+            begin = begin[words.text[begin] == words.text[begin + least - 1]]
+            stop = begin + least
             scale, back = powers(count)
             keys = []
             for hashed in (words.hash, mix(words.hash ^ np.uint64(0x5DEECE66D))):
                 total = np.append(np.uint64(0), np.cumsum(hashed * scale))
                 keys.append(mix((total[stop] - total[begin]) * back[begin]))
-            offset = words.offsets[text[runs]]
-            follows = np.append(words.start, len(words.data))[stop]  # up to the next sentence, or the text's end
-            columns = [pa.array((x - offset).astype(np.int32)) for x in (words.start[begin], np.minimum(follows, words.offsets[text[runs] + 1]))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text[runs])), *(pa.array(signed(k)) for k in keys), *columns], ["doc_id", "a", "b", "start", "stop"])
+            text = words.text[begin]
+            follows = np.append(words.start, len(words.data))[stop]  # up to the next word, or the text's end
+            columns = [pa.array((x - words.offsets[text]).astype(np.int32)) for x in (words.start[begin], np.minimum(follows, words.offsets[text + 1]))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), *(pa.array(signed(k)) for k in keys), *columns], ["doc_id", "a", "b", "start", "stop"])
 
     return run
 
@@ -73,15 +97,19 @@ def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())], ["doc_id", "text", "removed_bytes"])
 
 
-def remove_repeated(docs: DataFrame, sentences: int = SENTENCES, least: int = LEAST_WORDS) -> DataFrame:
+def remove_repeated(docs: DataFrame, least: int = LEAST_WORDS, short: int = SAMPLE_WORDS) -> DataFrame:
     """One row per document: ``doc_id``, ``text`` without repeated passages, ``removed_bytes``.
 
     A later copy of a whole document ends up empty. Null texts stay null; texts of fewer
-    sentences or words stay as they are. Rows that repeat a doc_id with the same text
+    than ``least`` words stay as they are. Rows that repeat a doc_id with the same text
     count as one document.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    runs = docs.where("doc_id IS NOT NULL").mapInArrow(sentence_runs(sentences, least), "doc_id long, a long, b long, start int, stop int")
+    known = docs.where("doc_id IS NOT NULL")
+    chosen = saved(known.mapInArrow(chosen_runs(least, short), "doc_id long, place int, hash long"))
+    several = chosen.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    places = chosen.join(several, "hash", "left_semi").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    runs = saved(known.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(whole_runs(least, short), "doc_id long, a long, b long, start int, stop int"))
     repeated = runs.groupBy("a", "b").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     covered = runs.join(repeated, ["a", "b"]).where(F.struct("doc_id", "start") != F.col("first"))
     ranges = covered.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))

@@ -155,6 +155,22 @@ def test_repeated_passages_stay_once(docs, texts, empty):
     assert repeated_passages.remove_repeated(empty).count() == 0
 
 
+def test_passages_are_found_wherever_they_stand(spark):
+    rng = random.Random(7)
+    draw = lambda count: [f"w{rng.randrange(10**6)}" for _ in range(count)]
+    rows, left = [], {}
+    for k in range(0, 400, 2):
+        passage, inner = draw(51), k % 4 == 0
+        for doc in (k, k + 1):
+            before, after = draw(rng.randint(1, 40)), draw(rng.randint(1, 40))
+            # Half of them stand in the middle of a sentence, half in texts without any punctuation.
+            text = f"{' '.join(draw(5))}. {' '.join(before + passage + after)}. {' '.join(draw(5))}." if inner else " ".join(before + passage + after)
+            rows.append((doc, text))
+            left[doc] = text if doc == k else text.replace(" ".join(passage) + " ", "")
+    found = repeated_passages.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == left
+
+
 def test_license_notices(spark, empty):
     rows = [(1, "x y. Released under the MIT License! MIT license", "", ""), (2, None, "", ""), (3, "Redistribution and use in source and in binary forms, with or without modification, are permitted", "", ""), (4, "Licensed under CC BY-NC 4.0.", "", "")]
     found = {r.doc_id: tuple(r)[1:] for r in license_scan.scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
