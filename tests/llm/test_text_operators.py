@@ -223,6 +223,14 @@ def test_short_rephrased_items_of_a_large_benchmark(spark):
     assert sum((k, k) in found for k in range(400)) >= 380
 
 
+def test_leading_directions_of_a_matrix():
+    rng = np.random.default_rng(3)
+    axes, _ = np.linalg.qr(rng.normal(size=(300, 20)))
+    matrix, random = (axes * 2.0 ** -np.arange(20)) @ axes.T, rng.normal(size=(300, 16))
+    found = decontamination.leading_directions(random, matrix @ random, 4)
+    assert np.allclose(np.abs(found.T @ axes[:, :4]), np.eye(4), atol=0.01)
+
+
 def test_recurrent_network_gradient():
     network, rng = language.Network(["a", "b"], 3), np.random.default_rng(1)
     network.weights = {k: v.astype(float) for k, v in network.weights.items()}
