@@ -19,12 +19,20 @@ from carelens.llm.frames import read_table, saved
 
 TITLES = {"f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία"], "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Κύριος"]}
 NAME = r"\p{Lu}[\p{L}'’-]*\p{Ll}"
+# Usual groupings of French, Spanish and German, Austrian or Swiss numbers. Nine digits in threes are
+# an amount as often as a Spanish number, so those need the country code.
+EUROPEAN_PHONES = [
+    r"(?:\+33[ .-]?(?:\(0\) ?)?|0)[1-9](?:[ .-]\d\d){4}",
+    r"(?:\+34[ .-]?)?(?:[6-9]\d\d(?:[ .-]\d\d){3}|9\d[ .-]\d{3}(?:[ .-]\d\d){2})",
+    r"\+34[ .-]?[6-9]\d\d[ .-]?\d{3}[ .-]?\d{3}",
+    r"(?:\+4[139][ .-]?(?:\(0\) ?)?|\(?0)[1-9]\d{1,3}\)?[ /-]\d{5,8}",
+]
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9])[A-Za-z0-9][\w.+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "secret": r"(?<![0-9A-Za-z])(?=[a-f]*[0-9])[0-9a-f]{32,64}(?![0-9A-Za-z])",
     "ip": r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)",
     "card": r"(?<![\w.+-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])",
-    "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
+    "phone": r"(?<![\w.])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|" + "|".join(EUROPEAN_PHONES) + r")(?![\w-])",
     "name": r"(?<!\p{L})(?:" + "|".join(TITLES["f"] + TITLES["m"]) + r")\.? " + NAME + "(?: " + NAME + "){0,2}",
 }
 # Nothing is found inside a word, so most places are passed over after one look.
@@ -53,13 +61,15 @@ def script_of(word: Column) -> Column:
 def parts_of(kind: Column, value: Column) -> Column:
     """What a value refers to, as structs of role and identity; names have one per word, others one in all."""
     digits = F.regexp_replace(value, r"\D", "")
+    european = value.rlike("^(?:" + "|".join(EUROPEAN_PHONES) + ")$")
+    national = F.regexp_replace(F.regexp_replace(value, r"^\+(?:3[34]|4[139])", ""), r"^\D*0|\D", "")
     female = value.rlike("^(?:" + "|".join(TITLES["f"]) + r")\b")
     names = F.slice(F.split(value, " "), 2, 9)
     role = lambda word, k: F.concat(F.when(k == F.size(names) - 1, "surname").when(female, "given-f").otherwise("given-m"), F.lit("-"), script_of(word))
     single = lambda identity: F.array(F.struct(kind.alias("role"), identity.alias("identity")))
     return (
         F.when(kind == "name", F.transform(names, lambda word, k: F.struct(role(word, k).alias("role"), F.lower(word).alias("identity"))))
-        .when(kind == "phone", single(F.right(digits, F.lit(10))))
+        .when(kind == "phone", single(F.when(european, national).otherwise(F.right(digits, F.lit(10)))))
         .when(kind == "card", single(digits))
         .otherwise(single(F.lower(value)))
     )
@@ -80,7 +90,7 @@ def invented(role: Column, identity: Column, attempt: Column, key: str) -> Colum
         .when(role == "secret", F.substring(F.concat(code, code), F.lit(1), F.length(identity)))
         .when(role == "ip", F.concat_ws(".", F.lit("10"), *((number(1 + 6 * k, 254) + 1).cast("string") for k in range(3))))
         .when(role == "card", F.concat(body, ((10 - doubled % 10) % 10).cast("string")))
-        .when(role == "phone", F.concat(F.lit("555"), F.substring(digits, 1, 7)))
+        .when(role == "phone", F.substring(F.concat(F.lit("555"), digits), F.lit(1), F.length(identity)))
     )
     for script in SYLLABLES:
         out = out.when(role == f"surname-{script}", syllables(script))

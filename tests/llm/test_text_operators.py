@@ -192,6 +192,19 @@ def test_replacements_are_consistent(spark, empty):
     assert surrogates.replace_personal_data(empty, "key").count() == 0
 
 
+def test_european_phone_numbers(spark):
+    # Phone numbers below are made up for the test.
+    phones = ["+33 6 12 34 56 78", "06 12 34 56 78", "+33 (0)6 12 34 56 78", "030 1234567", "+49 30 1234567", "+34 612 345 678", "612 34 56 78", "91 123 45 67"]
+    clean = ["12.05.2024", "2024-05-12", "1 234 567", "612 345 678 EUR", "12 345,67", "01.02.2024 10:30", "3.14159"]
+    rows = [(k, f"Nr. {x}, danke") for k, x in enumerate(phones + clean)]
+    found = {r.doc_id: r for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    assert [found[k].n_replaced for k in range(len(rows))] == [1] * len(phones) + [0] * len(clean)
+    assert all(re.sub(r"\d", "0", found[k].text) == re.sub(r"\d", "0", x) != x != found[k].text for k, x in rows[: len(phones)])
+    national = [re.sub(r"\D", "", found[k].text)[-9:] for k in range(7)]
+    assert national[0] == national[1] == national[2] and national[3] == national[4] and national[5] == national[6]
+    assert found[0].text.startswith("Nr. +33 5") and found[3].text.startswith("Nr. 05")
+
+
 def test_no_two_originals_share_a_replacement(spark):
     names = spark.createDataFrame([("given-f-latin", f"name{k}") for k in range(60)] + [("given-f-latin", "anna")], "role string, identity string")
     found = surrogates.distinct_replacements(names, "key").collect()
