@@ -19,7 +19,7 @@ from carelens.operators.ranks import percentiles
 from carelens.plans import demographics, finance, providers, treatments, utilization
 from carelens.plans.common import ACUTE_CLASSES, dbl, patients_with_age, pct, ratio, visits
 from carelens.sources.tables import open_tables
-from carelens.sources.writers import default_destination, replace_table
+from carelens.sources.writers import default_destination, replace_tables
 
 
 # ---------------------------------------------------------------- patient view
@@ -235,10 +235,8 @@ def build_star_schema(spark: SparkSession, source, dest: str | None = None) -> D
 
 def _write_all(spark: SparkSession, tables: dict, dest: str, fmt: str, label: str) -> DataFrame:
     rows = []
-    for name, df in tables.items():
-        path = f"{dest}/{name}"
-        replace_table(df, path, fmt)
-        reader = spark.read.option("header", True).csv(path) if fmt == "csv" else spark.read.parquet(path)
+    for name, path in replace_tables(tables, dest, fmt).items():
+        reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path) if fmt == "csv" else spark.read.parquet(path)
         rows.append((name, reader.count()))
     return spark.createDataFrame(rows, f"{label} string, row_count bigint")
 
@@ -246,7 +244,7 @@ def _write_all(spark: SparkSession, tables: dict, dest: str, fmt: str, label: st
 def export_demographic_marts(spark: SparkSession, source, dest: str | None = None, fmt: str = "csv") -> DataFrame:
     """Write the demographic summary, county summary and outlier marts."""
     t = open_tables(spark, source)
-    dest = (dest or default_destination(spark, "marts")).rstrip("/")
+    dest = (dest or default_destination(spark, "marts", "demographic")).rstrip("/")
     marts = {"demographics_summary": demographics.demographics_summary(spark, t),
              "county_health_summary": demographics.county_health_summary(spark, t),
              "outlier_detection": demographics.iqr_outliers(spark, t)}
@@ -256,7 +254,7 @@ def export_demographic_marts(spark: SparkSession, source, dest: str | None = Non
 def export_utilization_marts(spark: SparkSession, source, dest: str | None = None, fmt: str = "csv") -> DataFrame:
     """Write the monthly utilization, organization performance and patient utilization marts."""
     t = open_tables(spark, source)
-    dest = (dest or default_destination(spark, "marts")).rstrip("/")
+    dest = (dest or default_destination(spark, "marts", "utilization")).rstrip("/")
     marts = {"utilization_monthly": utilization.utilization_monthly(spark, t),
              "organization_performance": providers.organization_performance(spark, t),
              "patient_utilization": utilization.patient_utilization(spark, t)}
@@ -266,7 +264,7 @@ def export_utilization_marts(spark: SparkSession, source, dest: str | None = Non
 def export_financial_marts(spark: SparkSession, source, dest: str | None = None, fmt: str = "csv") -> DataFrame:
     """Write the yearly trends, payer detail, patient finance and medication cost marts."""
     t = open_tables(spark, source)
-    dest = (dest or default_destination(spark, "marts")).rstrip("/")
+    dest = (dest or default_destination(spark, "marts", "financial")).rstrip("/")
     marts = {"financial_yearly_trends": finance.financial_yearly_trends(spark, t),
              "payer_performance_detail": finance.payer_performance_detail(spark, t),
              "patient_financial_summary": finance.patient_financial_summary(spark, t),

@@ -2,7 +2,7 @@
 write the patient view, the ten summary marts and the star schema, and report
 30-day readmissions.
 
-Every table is written whole through :func:`carelens.sources.writers.replace_table`
+Every table is written whole through :mod:`carelens.sources.writers`
 (a reader never sees a half-written table), and each finished step leaves a marker
 under ``<dest>/_steps`` naming the source files it was built from. A rerun after a stop
 at any point skips the steps whose marker names the same source and redoes the
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelens.plans import marts, quality, utilization
 from carelens.sources.tables import Tables, open_tables
-from carelens.sources.writers import default_destination, files_state, read_marker, replace_table, write_marker
+from carelens.sources.writers import default_destination, files_state, read_marker, replace_table, table_path, write_marker
 
 STEPS = ("load", "quality", "patient_view", "marts", "star_schema", "readmission_report")
 
@@ -70,8 +70,9 @@ def build_analysis_warehouse(spark: SparkSession, source, dest: str | None = Non
         finish("patient_view")
 
     if not done("marts"):
-        for export in (marts.export_demographic_marts, marts.export_utilization_marts, marts.export_financial_marts):
-            export(spark, loaded, f"{dest}/marts")
+        marts.export_demographic_marts(spark, loaded, f"{dest}/marts/demographic")
+        marts.export_utilization_marts(spark, loaded, f"{dest}/marts/utilization")
+        marts.export_financial_marts(spark, loaded, f"{dest}/marts/financial")
         finish("marts")
 
     if not done("star_schema"):
@@ -82,4 +83,4 @@ def build_analysis_warehouse(spark: SparkSession, source, dest: str | None = Non
     if not done("readmission_report"):
         replace_table(utilization.readmission_summary(spark, loaded), report_path)
         finish("readmission_report")
-    return spark.read.parquet(report_path)
+    return spark.read.parquet(table_path(spark, report_path))

@@ -1,4 +1,4 @@
-"""Fixed schemas of the twelve raw extracts, in file column order.
+"""Fixed schemas of the fifteen raw extracts, in file column order.
 
 Keys are UUID text, timestamps are UTC instants, money is decimal with two places,
 clinical codes are 64-bit integers except observation codes, which are text.
@@ -77,9 +77,23 @@ SCHEMAS: dict[str, T.StructType] = {
     "payer_transitions": _struct(
         ("patient", S), ("start_year", I), ("end_year", I), ("payer", S), ("ownership", S),
     ),
+    "careplans": _struct(
+        ("id", S), ("start", D), ("stop", D), ("patient", S), ("encounter", S), ("code", L),
+        ("description", S), ("reasoncode", L), ("reasondescription", S),
+    ),
+    "devices": _struct(
+        ("start", TS), ("stop", TS), ("patient", S), ("encounter", S), ("code", L), ("description", S), ("udi", S),
+    ),
+    "imaging_studies": _struct(
+        ("id", S), ("date", TS), ("patient", S), ("encounter", S), ("bodysite_code", L),
+        ("bodysite_description", S), ("modality_code", S), ("modality_description", S),
+        ("sop_code", S), ("sop_description", S),
+    ),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(SCHEMAS)
+EXTRACTS: tuple[str, ...] = tuple(SCHEMAS)
+# The tables of visits, treatments and payments, which the data-quality reports cover.
+TABLE_NAMES: tuple[str, ...] = EXTRACTS[:12]
 
 # Primary keys declared by the source schema.
 PRIMARY_KEYS: dict[str, str] = {

@@ -13,8 +13,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.session import ensure_utc
-from carelens.sources.schemas import SCHEMAS, TABLE_NAMES, check_schema
-from carelens.sources.writers import path_exists
+from carelens.sources.schemas import SCHEMAS, check_schema
+from carelens.sources.writers import current_version, path_exists, table_path
 
 # The extract date of the source data: no visit starts later.
 AS_OF = _dt.date(2020, 4, 1)
@@ -32,8 +32,10 @@ class Tables:
         ensure_utc(spark)
 
     def path(self, name: str) -> str:
-        candidate = f"{self.root}/{name}.parquet"
-        return candidate if path_exists(self.spark, candidate) else f"{self.root}/{name}"
+        """Where a table can be read: a Parquet file or folder, or the current version of a written table."""
+        root = current_version(self.spark, self.root)
+        candidate = f"{root}/{name}.parquet"
+        return candidate if path_exists(self.spark, candidate) else table_path(self.spark, f"{root}/{name}")
 
     def table(self, name: str) -> DataFrame:
         """One raw table with its declared columns, in declared order."""
@@ -46,7 +48,7 @@ class Tables:
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLE_NAMES:
+        if name in SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
 

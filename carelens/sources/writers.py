@@ -1,11 +1,13 @@
-"""Sinks that replace a written table whole.
-
-A table is first written to a staging folder created by this run, then moved into
-place. A reader sees either the earlier table or the complete new one. The earlier
-version is moved aside under ``_replaced/`` instead of being deleted, so that
-nothing this run did not create is ever removed; operators purge it on their own
-schedule. Renames go through the Hadoop file system of the target path, so the
-same code runs on local disk, HDFS or an object store connector.
+"""Sinks that replace written tables whole.
+
+Tables that belong together are written to a new version folder below their destination.
+Only when all of them are complete does one pointer file, created in a single step, make
+that version the current one. So a run stopped anywhere leaves the earlier tables or all
+new ones, and readers that go through :func:`current_version` never see a mixture.
+
+Earlier versions stay in ``_versions``, so running queries can finish on them and nothing
+that another run created is removed; operators purge them on their own schedule. All steps
+go through the Hadoop file system of the path: local disk, HDFS or an object store.
 """
 
 from __future__ import annotations
@@ -37,32 +39,47 @@ def default_destination(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "carelens", *parts])
 
 
-def replace_table(df: DataFrame, dest: str, fmt: str = "parquet", header: bool = True) -> str:
-    """Write ``df`` to ``dest`` so that it replaces any earlier table there whole."""
-    spark = df.sparkSession
+def current_version(spark: SparkSession, dest: str) -> str:
+    """The folder that holds the current version of what was written to ``dest``; ``dest`` itself if it has no versions."""
     dest = dest.rstrip("/")
-    parent, name = dest.rsplit("/", 1)
-    token = uuid.uuid4().hex[:12]
-    staging = f"{parent}/_staging/{name}-{token}"
-    writer = df.write.mode("errorifexists")
-    if fmt == "csv":
-        writer.option("header", header).option("escape", '"').csv(staging)
-    else:
-        writer.format(fmt).save(staging)
-    fs, final = _fs(spark, dest)
-    jvm = spark._jvm
-    aside = None
-    if fs.exists(final):
-        aside = jvm.org.apache.hadoop.fs.Path(f"{parent}/_replaced/{name}-{token}")
-        fs.mkdirs(aside.getParent())
-        if not fs.rename(final, aside):
-            raise OSError(f"could not move {dest} aside")
-    fs.mkdirs(final.getParent())
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), final):
-        if aside:
-            fs.rename(aside, final)
-        raise OSError(f"could not move {staging} to {dest}")
-    return dest
+    names = _pointers(spark, dest)
+    return f"{dest}/_versions/{max(names).split('-')[1]}" if names else dest
+
+
+def table_path(spark: SparkSession, dest: str) -> str:
+    """Where a table written by :func:`replace_table` can be read; ``dest`` itself for any other table."""
+    current = current_version(spark, dest)
+    return f"{current}/data" if current != dest.rstrip("/") else current
+
+
+def _pointers(spark: SparkSession, dest: str) -> list[str]:
+    fs, folder = _fs(spark, f"{dest}/_current")
+    return [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
+def publish(spark: SparkSession, dest: str, token: str) -> None:
+    """Make the version ``token`` of ``dest`` the current one. Pointers are numbered, and the latest counts."""
+    while True:
+        number = max((int(n.split("-")[0]) for n in _pointers(spark, dest)), default=0) + 1
+        fs, pointer = _fs(spark, f"{dest}/_current/{number:012d}-{token}")
+        if fs.createNewFile(pointer):
+            return
+
+
+def replace_tables(tables: dict[str, DataFrame], dest: str, fmt: str = "parquet", header: bool = True) -> dict[str, str]:
+    """Write tables below ``dest`` so that together they replace the earlier ones; returns where each can be read."""
+    dest, token = dest.rstrip("/"), uuid.uuid4().hex
+    paths = {name: f"{dest}/_versions/{token}/{name}" for name in tables}
+    for name, df in tables.items():
+        writer = df.write.mode("errorifexists").format(fmt)
+        (writer.option("header", header).option("escape", '"') if fmt == "csv" else writer).save(paths[name])
+    publish(next(iter(tables.values())).sparkSession, dest, token)
+    return paths
+
+
+def replace_table(df: DataFrame, dest: str, fmt: str = "parquet", header: bool = True) -> str:
+    """Write one table so that it replaces any earlier one at ``dest``; returns where it can be read."""
+    return replace_tables({"data": df}, dest, fmt, header)["data"]
 
 
 def files_state(spark: SparkSession, path: str) -> str:

@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-from carelens.sources.schemas import TABLE_NAMES
+from carelens.sources.schemas import EXTRACTS
 
 
 def data_dir(scale: str = "sf0.01") -> str:
@@ -20,7 +20,7 @@ def data_dir(scale: str = "sf0.01") -> str:
 def duck_rows(sql: str, folder: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in EXTRACTS:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -10,7 +10,7 @@ import pytest
 from carelens.plans import finance, quality
 from carelens.sources.schemas import SCHEMAS
 from carelens.sources.tables import open_tables
-from carelens.sources.writers import files_state, replace_table
+from carelens.sources.writers import current_version, files_state, replace_table
 from carelens.streaming import jobs
 
 
@@ -58,6 +58,7 @@ def test_registered_jobs_write(spark, data_root):
     folder = f"{data_root}/sf0.001"
     loaded = {r.table_name: r.rows_written for r in quality.load_raw_extracts(spark, folder).collect()}
     base = spark.conf.get("spark.sql.warehouse.dir") + "/carelens"
-    assert spark.read.parquet(f"{base}/raw/patients").count() == loaded["patients"]
+    assert open_tables(spark, f"{base}/raw").patients.count() == loaded["patients"]
     found = {r.table_name for r in quality.constraint_audit(spark, folder).collect()}
-    assert all(spark.read.parquet(f"{base}/quarantine/{name}").count() for name in found)
+    quarantine = current_version(spark, f"{base}/quarantine")
+    assert all(spark.read.parquet(f"{quarantine}/{name}").count() for name in found)

@@ -5,6 +5,8 @@ import os
 
 from carelens.plans import utilization
 from carelens.plans.warehouse import STEPS, build_analysis_warehouse
+from carelens.sources.tables import open_tables
+from carelens.sources.writers import current_version
 from tests.helpers import same_rows
 
 WRITTEN = [
@@ -12,11 +14,11 @@ WRITTEN = [
     "quality/null_report", "patient_360", "star/fact_encounters", "star/dim_date",
     "reports/readmission_summary",
 ]
-MARTS = 10
+MARTS = {"demographic": 3, "utilization": 3, "financial": 4}
 
 
 def _row_counts(spark, dest):
-    return {p: spark.read.parquet(f"{dest}/{p}").count() for p in WRITTEN}
+    return {p: open_tables(spark, f"{dest}/{p.split('/')[0]}" if "/" in p else dest).table(p.split("/")[-1]).count() for p in WRITTEN}
 
 
 def test_build_then_resume_after_stop(spark, data_root, tmp_path):
@@ -24,7 +26,7 @@ def test_build_then_resume_after_stop(spark, data_root, tmp_path):
     dest = str(tmp_path / "build")
     first = build_analysis_warehouse(spark, source, dest).toPandas()
     assert not same_rows(utilization.readmission_summary(spark, source), first)
-    assert len([d for d in os.listdir(f"{dest}/marts") if not d.startswith("_")]) == MARTS
+    assert {m: len(os.listdir(current_version(spark, f"{dest}/marts/{m}"))) for m in MARTS} == MARTS
     counts = _row_counts(spark, dest)
 
     # A stop after the marts step: the later steps have no marker yet.
@@ -35,6 +37,6 @@ def test_build_then_resume_after_stop(spark, data_root, tmp_path):
     assert _row_counts(spark, dest) == counts
 
     # A finished build is not redone: no step is run a second time.
-    stamp = os.path.getmtime(f"{dest}/star/fact_encounters")
+    star = current_version(spark, f"{dest}/star")
     assert not same_rows(build_analysis_warehouse(spark, source, dest), first)
-    assert os.path.getmtime(f"{dest}/star/fact_encounters") == stamp
+    assert current_version(spark, f"{dest}/star") == star
