@@ -65,3 +65,18 @@ def with_previous(
             for c in carry
         ],
     )
+
+
+def with_highest_before(df: DataFrame, key: str, order: str, value: str, bucket: Column, name: str) -> DataFrame:
+    """Adds ``name``: the highest ``value`` among the rows of the key that come earlier in ``order``.
+
+    NULL values count for nothing, and the first row of a key gets NULL. ``order`` must be
+    unique within each key. As above, each (key, bucket) is scanned by itself, and what earlier
+    buckets reached comes from one row for each of them.
+    """
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    staged = df.withColumn("_bk", bucket)
+    local = staged.withColumn("_local", F.max(value).over(earlier(Window.partitionBy(key, "_bk").orderBy(order))))
+    reached = staged.groupBy(key, "_bk").agg(F.max(value).alias("_reached"))
+    carried = reached.select(key, "_bk", F.max("_reached").over(earlier(Window.partitionBy(key).orderBy("_bk"))).alias("_carried"))
+    return local.join(carried, [key, "_bk"]).select(*df.columns, F.greatest("_local", "_carried").alias(name))

@@ -235,6 +235,30 @@ SELECT * FROM (VALUES
 """
 
 
+def concentration_curve(spark: SparkSession, source) -> DataFrame:
+    """The share of all claim cost that the cheapest claims hold, at every whole percent of claims.
+
+    Running totals over the distinct costs tell which points fall into each cost, so no
+    claim is ranked by itself and every point is exact.
+    """
+    claims = open_tables(spark, source).encounters.select("id", F.col("total_claim_cost").alias("x")).distinct()
+    totals = running_totals(value_counts(claims, "x", (), {"xs": F.col("x")}), "x", (), ("cnt", "xs"))
+    low, high = F.expr("100 * cnt_before div cnt_total + 1"), F.expr("100 * (cnt_before + cnt) div cnt_total")
+    points = totals.where(low <= high).withColumn("pct_claims", F.explode(F.sequence(low, high)))
+    points = points.withColumn("claims", F.expr("(pct_claims * cnt_total + 99) div 100"))
+    cost = (F.col("xs_before") + (F.col("claims") - F.col("cnt_before")) * F.col("x")).cast("decimal(22,2)")
+    return points.select(F.col("pct_claims").cast("int").alias("pct_claims"), "claims", cost.alias("cost"), pct(cost, "xs_total").alias("pct_cost"))
+
+
+CONCENTRATION_CURVE_SQL = """
+WITH x AS (SELECT total_claim_cost AS x, row_number() OVER (ORDER BY total_claim_cost) AS k, count(*) OVER () AS n,
+                  sum(total_claim_cost) OVER (ORDER BY total_claim_cost ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cost
+           FROM (SELECT DISTINCT id, total_claim_cost FROM encounters) WHERE total_claim_cost IS NOT NULL)
+SELECT p::INTEGER AS pct_claims, k AS claims, cost, 100.0 * cost / nullif((SELECT sum(x) FROM x), 0) AS pct_cost
+FROM range(1, 101) r(p) JOIN x ON k = (p * n + 99) // 100
+"""
+
+
 def cost_growth(spark: SparkSession, source) -> DataFrame:
     """Per start year: visits, total and mean cost, and growth on the previous row."""
     t = open_tables(spark, source)
@@ -519,6 +543,36 @@ FROM payer_transitions t JOIN payers p ON p.id = t.payer GROUP BY 1, 2
 """
 
 
+def coverage_periods(spark: SparkSession, source) -> DataFrame:
+    """Unbroken periods of insurance per patient, whatever the payer, and the uninsured years before each.
+
+    A span insures every calendar year from its first to its last. Spans with the payer
+    ``NO_INSURANCE``, with an unknown one, or that end before they start count for nothing.
+    """
+    t = open_tables(spark, source)
+    spans = t.payer_transitions.where("end_year >= start_year").join(_payers(t).where("payer_name <> 'NO_INSURANCE'"), "payer").select(
+        "patient", "start_year", "end_year", "payer").distinct()
+    # Distinct spans are bounded by years and payers, so a patient's windows stay small.
+    by_start = Window.partitionBy("patient").orderBy("start_year")
+    covered = F.max("end_year").over(by_start.rangeBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.coalesce(F.col("start_year") > F.col("_covered") + 1, F.lit(True)), F.col("start_year"))
+    placed = spans.withColumn("_covered", covered).withColumn("first_year", F.max(opens).over(by_start))
+    periods = placed.groupBy("patient", "first_year").agg(F.max("end_year").alias("last_year"), F.countDistinct("payer").alias("payers"))
+    before = F.lag("last_year").over(Window.partitionBy("patient").orderBy("first_year"))
+    return periods.select("patient", "first_year", "last_year", (F.col("last_year") - F.col("first_year") + 1).alias("years"), "payers",
+                          (F.col("first_year") - before - 1).alias("gap_years"))
+
+
+COVERAGE_PERIODS_SQL = """
+WITH y AS (SELECT DISTINCT t.patient, t.payer, unnest(range(t.start_year, t.end_year + 1))::INTEGER AS year
+           FROM payer_transitions t JOIN payers p ON p.id = t.payer AND p.name <> 'NO_INSURANCE' WHERE t.end_year >= t.start_year),
+d AS (SELECT patient, year, year - dense_rank() OVER (PARTITION BY patient ORDER BY year) AS run, payer FROM y),
+p AS (SELECT patient, min(year) AS first_year, max(year) AS last_year, count(DISTINCT payer) AS payers FROM d GROUP BY patient, run)
+SELECT patient, first_year, last_year, last_year - first_year + 1 AS years, payers,
+       first_year - lag(last_year) OVER (PARTITION BY patient ORDER BY first_year) - 1 AS gap_years FROM p
+"""
+
+
 def cost_histograms(spark: SparkSession, source) -> DataFrame:
     """50 equal-width bins of positive claim cost and 40 bins of its base-10 log."""
     t = open_tables(spark, source)
