@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelens.session import checkpoint_dir
+
 DEFAULT_BUCKETS = 128
 
 
@@ -27,6 +29,20 @@ def join_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str =
     return left.join(other, reduce(lambda a, b: a & b, keys), how).drop(*[f"_key_{c}" for c in by])
 
 
+FEW_GROUPS = 10_000
+
+
+def join_group_facts(rows: DataFrame, facts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Give every row its group's facts (``facts`` has one row per group).
+
+    The facts are computed and counted first. If groups are few, as classes or age bands are, they
+    are broadcast: a shuffle would gather all rows of a group in one place.
+    """
+    checkpoint_dir(facts.sparkSession)
+    facts = facts.checkpoint()
+    return join_groups(rows, F.broadcast(facts) if facts.count() <= FEW_GROUPS else facts, by)
+
+
 def _window(by: Sequence[str]):
     return Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.distributions import chi2_sf, erfc_p, t_two_sided_from_r
-from carelens.operators.ranks import join_groups, mid_ranks, percentiles, running_totals, value_counts
+from carelens.operators.ranks import join_group_facts, join_groups, mid_ranks, percentiles, running_totals, value_counts
 
 
 def _div(a: Column, b: Column) -> Column:
@@ -75,7 +75,7 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = (), dens
     def edge(k: Column) -> Column:
         return F.col("_lo") + k.cast("double") * (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
 
-    staged = join_groups(df.where(v.isNotNull()).select(*by, v.alias("_v")), rng, by)
+    staged = join_group_facts(df.where(v.isNotNull()).select(*by, v.alias("_v")), rng, by)
     raw = F.floor((F.col("_v") - F.col("_lo")) * F.lit(float(bins)) / (F.col("_hi") - F.col("_lo"))).cast("int")
     b0 = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
     fixed = (
@@ -107,7 +107,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     q = percentiles(df, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by)
     v = F.col(value).cast("double")
     rows = df.where(v.isNotNull()).select(*by, v.alias("_v"))
-    joined = join_groups(rows, q, by)
+    joined = join_group_facts(rows, q, by)
     iqr = F.col("q3") - F.col("q1")
     lo_fence = F.col("q1") - 1.5 * iqr
     hi_fence = F.col("q3") + 1.5 * iqr

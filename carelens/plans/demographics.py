@@ -129,6 +129,19 @@ ORDER BY patient_count DESC, city ASC NULLS LAST, state ASC NULLS LAST LIMIT 10
 """
 
 
+def top_counties(spark: SparkSession, source, k: int = 10) -> DataFrame:
+    """The ``k`` counties with the most patients and their share of all; patients without a county count only for the share."""
+    counts = open_tables(spark, source).patients.groupBy("county").agg(F.count(F.lit(1)).alias("patient_count"))
+    shares = counts.crossJoin(F.broadcast(counts.agg(F.sum("patient_count").alias("_all")))).where("county IS NOT NULL")
+    return top_k(shares.select("county", "patient_count", pct("patient_count", "_all").alias("pct")), k, F.desc("patient_count"), F.asc("county"))
+
+
+TOP_COUNTIES_SQL = """
+SELECT county, count(*) AS patient_count, 100.0 * count(*) / (SELECT count(*) FROM patients) AS pct
+FROM patients WHERE county IS NOT NULL GROUP BY 1 ORDER BY patient_count DESC, county LIMIT 10
+"""
+
+
 def age_at_death(spark: SparkSession, source, bins: int = 20) -> DataFrame:
     """Count, median and histogram of age at death among the deceased."""
     t = open_tables(spark, source)
@@ -268,6 +281,36 @@ FROM j WHERE age_group IS NOT NULL AND gender IS NOT NULL GROUP BY age_group, ge
 """
 
 
+def _by_metric(rows: DataFrame, *keep: str) -> DataFrame:
+    """A row per patient and metric (visits, emergency visits, total cost) with its ``value``."""
+    metrics = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in ("visits", "ed_visits", "total_cost")])
+    return rows.select(*keep, F.inline(metrics))
+
+
+def disparity_medians(spark: SparkSession, source) -> DataFrame:
+    """Median visits, emergency visits and total cost per patient with a visit, by gender and by race.
+
+    They tell in which direction, and how far, the groups of the rank tests differ.
+    """
+    t = open_tables(spark, source)
+    groups = F.array(*[F.struct(F.lit(c).alias("dimension"), F.col(c).alias("group")) for c in ("gender", "race")])
+    p = t.patients.select(F.col("id").alias("patient"), F.inline(groups))
+    long = materialize(_by_metric(_per_patient_visits(t).join(p.where("group IS NOT NULL"), "patient"), "dimension", "group"))
+    by = ["metric", "dimension", "group"]
+    return long.groupBy(*by).agg(F.count(F.lit(1)).alias("patients")).join(percentiles(long, "value", {"median": 0.5}, by), by, "left")
+
+
+DISPARITY_MEDIANS_SQL = """
+WITH e AS (SELECT DISTINCT id, patient, encounterclass, total_claim_cost FROM encounters),
+v AS (SELECT patient, count(*) AS visits, count(*) FILTER (WHERE encounterclass = 'emergency') AS ed_visits, sum(total_claim_cost) AS total_cost
+      FROM e GROUP BY 1),
+m AS (SELECT patient, unnest(['visits', 'ed_visits', 'total_cost']) AS metric, unnest([visits::DOUBLE, ed_visits::DOUBLE, total_cost::DOUBLE]) AS value FROM v),
+g AS (SELECT id, unnest(['gender', 'race']) AS dimension, unnest([gender, race]) AS "group" FROM patients)
+SELECT metric, dimension, "group", count(*) AS patients, quantile_cont(value, 0.5) AS median
+FROM m JOIN g ON g.id = m.patient WHERE "group" IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+
 def disparity_tests(spark: SparkSession, source) -> DataFrame:
     """Mann-Whitney (M against F) and Kruskal-Wallis (across races) of per-patient
     visits, emergency visits and total cost."""
@@ -275,9 +318,7 @@ def disparity_tests(spark: SparkSession, source) -> DataFrame:
     p = t.patients.select(F.col("id").alias("patient"), "gender", "race")
     # One row per patient, read by every pass of both rank tests: written once.
     rows = materialize(_per_patient_visits(t).join(p, "patient", "inner"))
-    long = rows.select("gender", "race", F.explode(F.array(*[
-        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in ("visits", "ed_visits", "total_cost")
-    ])).alias("_m")).select("_m.metric", "_m.value", "gender", "race")
+    long = _by_metric(rows, "gender", "race")
     mw = mann_whitney(long, "value", "gender", "M", "F", ["metric"]).select(
         "metric", F.lit("mann_whitney").alias("test"), "statistic", "p_value")
     kw = kruskal_wallis(long, "value", "race", ["metric"]).select(
@@ -285,7 +326,8 @@ def disparity_tests(spark: SparkSession, source) -> DataFrame:
     return mw.unionByName(kw)
 
 
-def _cohorts(t) -> DataFrame:
+def cost_cohort_members(t) -> DataFrame:
+    """Patients with their ``cohort``: 'high' from the 80th percentile of lifetime expenses on, else 'other'."""
     p = patients_with_age(t)
     thr = percentiles(p, "healthcare_expenses", {"_thr": 0.8})
     return p.crossJoin(F.broadcast(thr)).withColumn(
@@ -296,7 +338,7 @@ def cost_cohorts(spark: SparkSession, source) -> DataFrame:
     """Split at the 80th percentile of lifetime expenses; size, median age,
     mortality, and gender and race mix of each cohort."""
     t = open_tables(spark, source)
-    c = _cohorts(t)
+    c = cost_cohort_members(t)
     size = c.groupBy("cohort").agg(F.count(F.lit(1)).alias("patients"), pct(F.count_if(~_alive()), F.count(F.lit(1))).alias("mortality_rate"))
     med = percentiles(c, "age", {"median_age": 0.5}, ["cohort"])
     allrows = size.join(med, "cohort", "left").select(
@@ -330,7 +372,7 @@ UNION ALL SELECT c.cohort, 'race', race, count(*), 100.0 * count(*) / any_value(
 def cost_cohort_tests(spark: SparkSession, source) -> DataFrame:
     """Mann-Whitney on age (high cohort first) and chi-square on gender and race."""
     t = open_tables(spark, source)
-    c = _cohorts(t)
+    c = cost_cohort_members(t)
     mw = mann_whitney(c, "age", "cohort", "high", "other").select(
         F.lit("age").alias("variable"), F.lit("mann_whitney").alias("test"), "statistic", "p_value")
     out = mw

@@ -363,7 +363,7 @@ FROM j, q
 def oop_burden(spark: SparkSession, source) -> DataFrame:
     """oop() per patient: median, 90th percentile and median share overall, and mean
     and median by age group."""
-    pfs = patient_financial_summary(spark, source)
+    pfs = materialize(patient_financial_summary(spark, source))
     allq = percentiles(pfs, "total_oop", {"median_oop": 0.5, "p90_oop": 0.9}).crossJoin(
         percentiles(pfs, "oop_pct", {"median_oop_pct": 0.5}))
     overall = pfs.agg(F.count(F.lit(1)).alias("patients"), F.avg("total_oop").alias("mean_oop")).crossJoin(allq).select(
@@ -378,7 +378,7 @@ def oop_burden(spark: SparkSession, source) -> DataFrame:
 
 def catastrophic_profile(spark: SparkSession, source) -> DataFrame:
     """Patients at or above the 95th percentile of oop() against all patients with a visit."""
-    pfs = patient_financial_summary(spark, source)
+    pfs = materialize(patient_financial_summary(spark, source))
     p95 = percentiles(pfs, "total_oop", {"threshold": 0.95})
     cat = pfs.where("is_catastrophic")
     head = pfs.agg(F.count(F.lit(1)).alias("_all")).crossJoin(
@@ -455,9 +455,11 @@ def cost_by_class_age(spark: SparkSession, source) -> DataFrame:
     """Mean visit cost for every class and age group; empty cells stay NULL."""
     t = open_tables(spark, source)
     p = patients_with_age(t).select(F.col("id").alias("patient"), "age_group")
-    v = visits(t).join(p, "patient", "inner").where(F.col("age_group").isNotNull())
-    cells = v.groupBy("encounterclass", "age_group").agg(
-        F.count(F.lit(1)).alias("visits"), dbl(F.avg("total_claim_cost")).alias("avg_cost"))
+    # Summed per patient first, so the join sees one row per patient and class, however many visits.
+    v = t.encounters.select("id", "patient", "encounterclass", "total_claim_cost").distinct().groupBy("patient", "encounterclass").agg(
+        F.count(F.lit(1)).alias("n"), F.count("total_claim_cost").alias("known"), F.sum("total_claim_cost").alias("cost"))
+    cells = v.join(p.where(F.col("age_group").isNotNull()), "patient").groupBy("encounterclass", "age_group").agg(
+        F.sum("n").alias("visits"), ratio(F.sum("cost"), F.sum("known")).alias("avg_cost"))
     labels = spark.createDataFrame([(list(AGE_GROUP_LABELS),)], "_vals array<string>")
     grid = complete_grid(cells, ["encounterclass"], labels, "age_group")
     return join_groups(grid, cells, ["encounterclass", "age_group"], "left").select(

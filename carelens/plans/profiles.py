@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carelens.functions.dates import days_between
 from carelens.operators.stats import box_stats, histogram
 from carelens.operators.summaries import compare_mix, corr_matrix, crosstab, describe, peak
-from carelens.plans import finance, utilization
+from carelens.plans import demographics, finance, utilization
 from carelens.plans.common import encounter_features, materialize, patient_features, patients_with_age, visits
 from carelens.sources.tables import open_tables
 
@@ -21,14 +21,15 @@ VISIT_VALUES = ["duration_hrs", "total_claim_cost", "payer_coverage", "out_of_po
 
 def value_histograms(spark: SparkSession, source, bins: int = 50) -> DataFrame:
     """Histograms over all values, none cut off: days between acute visits, visits,
-    emergency visits and out-of-pocket cost per patient, inpatient days, emergency
-    cost, visits and stored utilization per clinician, and age by vital status.
+    emergency visits, out-of-pocket cost and its share of billed cost per patient, inpatient
+    days, emergency cost, visits and stored utilization per clinician, and age by vital status
+    and by cost cohort (the costliest fifth of patients against the others).
 
     Rows: ``measure``, ``group``, ``bin``, ``bin_lo``, ``bin_hi``, ``count``, ``density``.
     """
     t = open_tables(spark, source)
     everyone = F.lit("all")
-    money = finance.patient_financial_summary(spark, t)
+    money = materialize(finance.patient_financial_summary(spark, t))
     acute = utilization.acute_sequence(t)
     people = patient_features(t)
     load = visits(t).where("provider IS NOT NULL").groupBy("provider").count()
@@ -39,11 +40,13 @@ def value_histograms(spark: SparkSession, source, bins: int = 50) -> DataFrame:
         (money, "visits_per_patient", everyone, F.col("encounter_count")),
         (money, "ed_visits_per_patient", everyone, F.col("ed_visits")),
         (money, "out_of_pocket_per_patient", everyone, F.col("total_oop")),
+        (money, "out_of_pocket_share", everyone, F.col("oop_pct")),
         (inpatient, "inpatient_days", everyone, days_between("start", "stop")),
         (emergency, "emergency_cost", everyone, F.col("total_claim_cost")),
         (load, "visits_per_clinician", everyone, F.col("count")),
         (t.providers, "clinician_utilization", everyone, F.col("utilization")),
         (people, "age", F.col("vital_status"), F.col("age")),
+        (demographics.cost_cohort_members(t), "age_by_cost_cohort", F.col("cohort"), F.col("age")),
     ]
     long = reduce(DataFrame.unionByName, [
         df.select(F.lit(name).alias("measure"), group.alias("group"), value.cast("double").alias("value")) for df, name, group, value in values])

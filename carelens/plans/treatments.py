@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carelens.functions.bands import MED_COUNT_EDGES, MED_COUNT_LABELS, right_closed
 from carelens.operators.ranks import percentiles
 from carelens.operators.stats import spearman
-from carelens.plans.common import dbl, patients_with_age, pct, top_k
+from carelens.plans.common import dbl, materialize, patients_with_age, pct, top_k
 from carelens.plans.finance import patient_financial_summary
 from carelens.sources.tables import open_tables
 
@@ -160,7 +160,7 @@ def polypharmacy_cost(spark: SparkSession, source) -> DataFrame:
     t = open_tables(spark, source)
     n = _open_counts(t)
     billed = patient_financial_summary(spark, t).select("patient", "total_billed")
-    rows = n.join(billed, "patient", "left").withColumn("band", right_closed("n", MED_COUNT_EDGES, MED_COUNT_LABELS))
+    rows = materialize(n.join(billed, "patient", "left").withColumn("band", right_closed("n", MED_COUNT_EDGES, MED_COUNT_LABELS)))
     b = rows.where(F.col("band").isNotNull())
     agg = b.groupBy("band").agg(F.count(F.lit(1)).alias("patients"), F.count("total_billed").alias("billed_patients"),
                                 F.avg("total_billed").alias("mean_billed"))
