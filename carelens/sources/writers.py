@@ -82,6 +82,18 @@ def replace_table(df: DataFrame, dest: str, fmt: str = "parquet", header: bool =
     return replace_tables({"data": df}, dest, fmt, header)["data"]
 
 
+def oldest_file(spark: SparkSession, pattern: str) -> str:
+    """Path, size and time of the oldest file that a path or pattern holds, to tell whether a source has been replaced."""
+    fs, root = _fs(spark, pattern)
+    found = []
+    for top in fs.globStatus(root) or []:
+        files = fs.listFiles(top.getPath(), True)
+        while files.hasNext():
+            status = files.next()
+            found.append((status.getModificationTime(), status.getPath().toString(), status.getLen()))
+    return str(min(found, default=""))
+
+
 def files_state(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and times of all files below a path, to notice changed input."""
     fs, root = _fs(spark, path)

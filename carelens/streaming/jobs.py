@@ -6,14 +6,14 @@ folder so a restart resumes where it stopped, and publish each micro-batch's
 results exactly once through :class:`carelens.streaming.batch_log.BatchLog`.
 The batch-equivalent result is returned once all available input is processed.
 
-Repeated visit ids are exact copies, so merging a known id keeps the stored row.
-New ids are found with a semi join of the stored ids against the (bounded)
-micro-batch, which streams the stored table without shuffling it.
+The visit table takes changed visits: the row that arrived last counts for each id. The
+two reports take every id once; Spark's own state, kept on disk between batches, tells
+which ids are known, so a batch never reads the stored visits to find out.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +22,9 @@ from pyspark.sql import types as T
 from carelens.functions.dates import days_between
 from carelens.operators.sequence import day_bucket, with_previous
 from carelens.plans.common import ACUTE_CLASSES
-from carelens.session import checkpoint_dir, ensure_utc
+from carelens.session import ensure_utc
 from carelens.sources.schemas import SCHEMAS
-from carelens.sources.writers import path_exists
+from carelens.sources.writers import default_destination, oldest_file, path_exists
 from carelens.streaming.batch_log import BatchLog
 
 VISIT_SCHEMA = SCHEMAS["encounters"]
@@ -42,51 +42,63 @@ def visit_stream_path(spark: SparkSession, source: str) -> str:
     return source
 
 
-def _run(spark: SparkSession, input_path: str, checkpoint: str, handler, max_files: int | None) -> None:
+def _run(spark: SparkSession, input_path: str, checkpoint: str, handler, max_files: int | None, prepare) -> None:
     reader = spark.readStream.schema(VISIT_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(input_path)
+    stream = prepare(reader.parquet(input_path))
     query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-def _locations(spark: SparkSession, name: str, dest: str | None, checkpoint: str | None) -> tuple[str, str]:
+def _locations(spark: SparkSession, name: str, incoming: str, dest: str | None, checkpoint: str | None) -> tuple[str, str]:
     """Where a job publishes its tables and keeps its progress.
 
-    Without ``dest`` the run gets a new folder of its own under the shared
-    checkpoint folder; without ``checkpoint`` progress is kept inside ``dest``, so
-    rerunning with the same ``dest`` resumes where the last run stopped.
+    Without ``dest`` that is a folder below the warehouse folder that belongs to the source:
+    a rerun resumes where the last one stopped. A source whose oldest file has been replaced
+    is another source. Without ``checkpoint`` progress is kept inside ``dest``.
     """
     ensure_utc(spark)
     if dest is None:
-        dest = f"{checkpoint_dir(spark).rstrip('/')}/carelens-streams/{name}-{uuid.uuid4().hex[:12]}"
+        source = hashlib.sha256(f"{incoming} {oldest_file(spark, incoming)}".encode()).hexdigest()[:16]
+        dest = default_destination(spark, "streams", f"{name}-{source}")
     dest = dest.rstrip("/")
     return dest, checkpoint or f"{dest}/_progress"
 
 
-def _fresh(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows of the batch (once per id) whose id is not stored yet."""
-    once = batch.dropDuplicates(["id"])
-    known = stored.select("id").join(once.select("id"), "id", "left_semi")
-    return once.join(known, "id", "left_anti")
+def _once(stream: DataFrame) -> DataFrame:
+    return stream.dropDuplicates(["id"])
+
+
+def _latest(visits: DataFrame) -> DataFrame:
+    """The row of each visit that arrived last; ``arrived`` orders batches and files within them."""
+    newest = F.max_by(F.struct(*[c for c in visits.columns if c != "id"]), F.struct("arrived")).alias("_row")
+    return visits.groupBy("id").agg(newest).select("id", "_row.*").select(*visits.columns)
+
+
+_ARRIVED_SCHEMA = T.StructType([*VISIT_SCHEMA.fields, T.StructField("arrived", T.StringType())])
 
 
 def encounters_incremental_merge(spark: SparkSession, source, dest: str | None = None, checkpoint: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Merge arriving visit extract files into the visit table by id, so the
-    table holds each visit once; returns the merged table."""
-    dest, checkpoint = _locations(spark, "encounters_merged", dest, checkpoint)
+    """Merge arriving visit extract files into the visit table by id, so the table holds
+    each visit once, as it arrived last; returns the merged table.
+
+    A batch is only added to the stored ones. Which row of an id counts is settled when the
+    table is read, and for good whenever the folders of many batches are rewritten as one.
+    """
+    incoming = visit_stream_path(spark, str(source))
+    dest, checkpoint = _locations(spark, "encounters_merged", incoming, dest, checkpoint)
     log = BatchLog(spark, dest)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if log.committed(batch_id):
-            return
-        stored = log.read("visits", VISIT_SCHEMA)
-        log.commit(batch_id, {"visits": _fresh(batch, stored)})
+        if not log.committed(batch_id):
+            arrived = F.concat(F.lit(f"{batch_id:012d} "), F.col("arrived"))
+            log.commit(batch_id, {"visits": _latest(batch.withColumn("arrived", arrived))}, merge=_latest)
 
-    _run(spark, visit_stream_path(spark, str(source)), checkpoint, handle, max_files_per_trigger)
-    return log.read("visits", VISIT_SCHEMA)
+    written = F.concat_ws(" ", F.date_format("_metadata.file_modification_time", "yyyy-MM-dd HH:mm:ss.SSSSSS"), "_metadata.file_name")
+    _run(spark, incoming, checkpoint, handle, max_files_per_trigger, lambda stream: stream.select("*", written.alias("arrived")))
+    return _latest(log.read("visits", _ARRIVED_SCHEMA)).drop("arrived")
 
 
 _KEY_SCHEMA = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
@@ -118,29 +130,30 @@ def utilization_monthly_stream(spark: SparkSession, source, dest: str | None = N
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep monthly utilization per class current as visit files arrive.
 
-    Each batch keeps only visit ids not stored yet, and only (group, patient)
-    pairs not seen yet, so no repeated id or patient counts twice however late it
+    Each batch holds only visit ids not seen yet, and adds only (group, patient)
+    pairs not stored yet, so no repeated id or patient counts twice however late it
     arrives. The published ``monthly`` table (one row per year, month and class,
     so small at any data size) is rebuilt from the previous one and the batch.
     """
-    dest, checkpoint = _locations(spark, "utilization_monthly", dest, checkpoint)
+    incoming = visit_stream_path(spark, str(source))
+    dest, checkpoint = _locations(spark, "utilization_monthly", incoming, dest, checkpoint)
     log = BatchLog(spark, dest)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
-        fresh = _fresh(batch, log.read("visits", VISIT_SCHEMA))
+        fresh = batch.select("start", "encounterclass", "patient", "total_claim_cost")
         keys = fresh.select(F.year("start").alias("year"), F.month("start").alias("month"), "encounterclass",
                             "patient").distinct()
         stored_keys = log.read("keys", _KEY_SCHEMA).alias("k").join(
             keys.select(F.col("patient").alias("_p")).distinct(), F.col("k.patient").eqNullSafe(F.col("_p")), "left_semi")
         same = [keys[c].eqNullSafe(stored_keys[c]) for c in (*_MONTH_GROUP, "patient")]
         new_keys = keys.join(stored_keys, same, "left_anti")
-        monthly = _monthly_update(fresh, new_keys, log.read_latest("monthly", _MONTHLY_SCHEMA))
-        log.commit(batch_id, {"visits": fresh, "keys": new_keys, "monthly": monthly})
+        monthly = _monthly_update(fresh, new_keys, log.read("monthly", _MONTHLY_SCHEMA))
+        log.commit(batch_id, {"keys": new_keys, "monthly": monthly}, replace=("monthly",))
 
-    _run(spark, visit_stream_path(spark, str(source)), checkpoint, handle, max_files_per_trigger)
-    return log.read_latest("monthly", _MONTHLY_SCHEMA).select(
+    _run(spark, incoming, checkpoint, handle, max_files_per_trigger, _once)
+    return log.read("monthly", _MONTHLY_SCHEMA).select(
         *_MONTH_GROUP, "encounters", "unique_patients", F.col("total_cost").cast("double").alias("total_cost"))
 
 
@@ -167,21 +180,23 @@ def readmission_events_stream(spark: SparkSession, source, dest: str | None = No
     acute visit, over all of their acute visits so far; the current flags of a
     patient are those of the latest batch that recomputed them.
     """
-    dest, checkpoint = _locations(spark, "readmission_events", dest, checkpoint)
+    incoming = visit_stream_path(spark, str(source))
+    dest, checkpoint = _locations(spark, "readmission_events", incoming, dest, checkpoint)
     log = BatchLog(spark, dest)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
         stored = log.read("acute", VISIT_SCHEMA)
-        fresh = _fresh(batch.where(F.col("encounterclass").isin(*ACUTE_CLASSES)), stored)
+        fresh = batch
         affected = fresh.select("patient").distinct()
         history = stored.join(affected, "patient", "left_semi").unionByName(fresh)
         rows = _readmissions(history, days).withColumn("_batch", F.lit(batch_id).cast("bigint"))
         log.commit(batch_id, {"acute": fresh, "readmissions": rows,
                               "affected": affected.withColumn("_batch", F.lit(batch_id).cast("bigint"))})
 
-    _run(spark, visit_stream_path(spark, str(source)), checkpoint, handle, max_files_per_trigger)
+    acute = F.col("encounterclass").isin(*ACUTE_CLASSES)
+    _run(spark, incoming, checkpoint, handle, max_files_per_trigger, lambda stream: _once(stream.where(acute)))
     latest = log.read("affected", _AFFECTED_SCHEMA).groupBy("patient").agg(F.max("_batch").alias("_batch"))
     return log.read("readmissions", _READMIT_SCHEMA).join(latest, ["patient", "_batch"], "inner").select(
         "id", "patient", "encounterclass", "prev_id", "days_between", "total_claim_cost")

@@ -57,6 +57,33 @@ def test_restart_gives_batch_result(spark, pieces, job, sql):
     assert not same_rows(again, duck_rows(sql, folder))
 
 
+@pytest.mark.parametrize("most_folders", [50, 1])
+def test_changed_visit_replaces_the_stored_one(spark, pieces, monkeypatch, most_folders):
+    monkeypatch.setattr("carelens.streaming.jobs.BatchLog", lambda spark, root: BatchLog(spark, root, most_folders))
+    folder, _ = pieces
+    run = tempfile.mkdtemp(prefix="stream-run-")
+    raw = spark.read.parquet(os.path.join(folder, "encounters.parquet")).dropDuplicates(["id"]).limit(20).cache()
+    for k, cost in enumerate((1, 2, 3)):  # made-up corrections: every file repeats all visits at another cost
+        raw.withColumn("total_claim_cost", F.lit(cost).cast("decimal(12,2)")).coalesce(1).write.parquet(f"{run}/parts/{k}")
+        part = next(f for f in os.listdir(f"{run}/parts/{k}") if f.endswith(".parquet"))
+        os.makedirs(f"{run}/incoming", exist_ok=True)
+        os.link(f"{run}/parts/{k}/{part}", f"{run}/incoming/{k}.parquet")
+        merged = jobs.encounters_incremental_merge(spark, f"{run}/incoming", f"{run}/out")
+        assert merged.count() == 20 and merged.where(F.col("total_claim_cost") != cost).count() == 0
+
+
+def test_default_progress_belongs_to_the_source(spark, pieces):
+    _, src = pieces
+    run = tempfile.mkdtemp(prefix="stream-run-")
+    _arrive(src, f"{run}/incoming", range(0, 2))
+    first = jobs.encounters_incremental_merge(spark, f"{run}/incoming").count()
+    _arrive(src, f"{run}/incoming", range(2, 3))
+    place = jobs._locations(spark, "encounters_merged", f"{run}/incoming", None, None)[0]
+    assert jobs.encounters_incremental_merge(spark, f"{run}/incoming").count() > first
+    log = BatchLog(spark, place)
+    assert log.committed(1) and not log.committed(2)  # the second run took only the new file
+
+
 def test_committed_batch_is_not_applied_twice(spark):
     log = BatchLog(spark, tempfile.mkdtemp(prefix="batch-log-"))
     schema = SCHEMAS["encounters"]
