@@ -4,6 +4,8 @@ Exact, in three steps that never form all pairs:
 
 1. Each distinct set is split into so many segments that two linked sets must
    agree on a whole segment. Sets that share one fall into the same coarse group.
+   Where sets may differ so much that segments get short, their rarest n-grams take
+   the place of segments.
 2. Inside a group, an inverted index answers T-occurrence searches with
    DivideSkip: short lists are merged on a heap, long ones are probed by binary
    search, and the sets that reach the required overlap are checked exactly.
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from functools import partial
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 
 from carelens.llm.frames import read_table, saved
 from carelens.llm.graph import connected_components
+from carelens.llm.rare_ngrams import rarest_ngrams
 from carelens.llm.words import blocks, mix, signed, words_of
 
 NGRAM = 3
@@ -100,11 +104,13 @@ def signatures(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nda
     return (np.concatenate(who), np.concatenate(out)) if who else (np.zeros(0, np.int64), np.zeros(0, np.uint64))
 
 
-def describe_sets(ngram: int, percent: int):
+def describe_sets(ngram: int, percent: int | None):
+    """Size and keys of each text's set, and its segments unless ``percent`` is None."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             sets = ngram_sets(batch.column("text"), ngram)
-            who, found = signatures(sets, percent)
+            who, found = signatures(sets if percent else [], percent or 100)
             order = np.argsort(who, kind="stable")
             ends = np.append(0, np.cumsum(np.bincount(who, minlength=len(sets)))).astype(np.int32)
             keys = [np.array([f(x) if len(x) else 0 for x in sets], np.uint64) for f in (lambda x: mix(x).sum(), lambda x: mix(x ^ np.uint64(0x5DEECE66D)).sum())]
@@ -201,21 +207,26 @@ def compare_with_pivot(ngram: int, percent: int):
     return run
 
 
-def link_documents(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT, group_ngrams: int = GROUP_NGRAMS) -> DataFrame:
+def link_documents(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT, group_ngrams: int = GROUP_NGRAMS, by_rare: bool = False) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` (size of its set), ``component_id``.
 
     ``component_id`` is the smallest doc_id reachable by links, itself included.
     Words are runs without ASCII white space, A-Z in lower case. Documents without
     words link with nothing. Rows that repeat a doc_id are one node. A null doc_id
     takes its group's component, or null without one. Other columns are ignored.
+
+    ``by_rare`` gathers documents by their rarest n-grams instead of segments. That counts all
+    n-grams first and pays where linked documents may differ much. The result is the same.
     """
-    sets = saved(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        describe_sets(ngram, percent), "doc_id long, n_shingles long, key_a long, key_b long, signatures array<long>"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    sets = saved(docs.mapInArrow(
+        describe_sets(ngram, None if by_rare else percent), "doc_id long, n_shingles long, key_a long, key_b long, signatures array<long>"))
     keys = ["n_shingles", "key_a", "key_b"]
     distinct = saved(sets.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("node")).where("node IS NOT NULL"))
 
-    # Coarse groups: sets that share a segment.
-    segments = sets.join(distinct.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select(F.explode("signatures").alias("signature"), F.col("doc_id").alias("node"))
+    # Coarse groups: sets that share a segment or one of their rarest n-grams.
+    signed_sets = saved(rarest_ngrams(docs, partial(ngram_sets, ngram=ngram), percent)) if by_rare else sets.select("doc_id", F.explode("signatures").alias("signature"))
+    segments = signed_sets.join(distinct.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select("signature", F.col("doc_id").alias("node"))
     shared = segments.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     coarse = connected_components(segments.join(shared, "signature").where("node > low").select(F.col("node").alias("a"), F.col("low").alias("b")).distinct())
     sized = coarse.join(distinct.select("node", "n_shingles"), "node")
@@ -252,5 +263,5 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keep_one_per_component(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop all but the document with the smallest doc_id of each component of near copies."""
-    extra = link_documents(docs, CORPUS_NGRAM, CORPUS_PERCENT).where("component_id <> doc_id").select("doc_id").distinct()
+    extra = link_documents(docs, CORPUS_NGRAM, CORPUS_PERCENT, by_rare=True).where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)

@@ -78,11 +78,24 @@ def linked(texts: dict, percent: int = 90, ngram: int = 3) -> dict[int, tuple[in
 
 
 @pytest.mark.parametrize("group_ngrams", [near_copies.GROUP_NGRAMS, 150])
-def test_near_copies_match_all_pairs(docs, texts, group_ngrams):
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.link_documents(docs, group_ngrams=group_ngrams).collect()}
+@pytest.mark.parametrize("by_rare", [False, True])
+def test_near_copies_match_all_pairs(docs, texts, group_ngrams, by_rare):
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.link_documents(docs, group_ngrams=group_ngrams, by_rare=by_rare).collect()}
     assert found == linked(texts)
 
 
+def test_near_copies_among_shared_passages_match_all_pairs(spark):
+    """Texts put together from few passages, so most share some words but few are alike."""
+    rng = random.Random(4)
+    passages = [sentences(700 + k, 2) for k in range(12)]
+    texts = {k: " ".join(rng.sample(passages, rng.randint(1, 6))) for k in range(150)}
+    texts |= {200 + k: f"{texts[k]} {sentences(900 + k, 1)}" for k in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    for percent in (80, 60):
+        found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.link_documents(docs, 5, percent, by_rare=True).collect()}
+        assert found == linked(texts, percent, 5)
+
+
 def test_corpus_keeps_one_of_looser_near_copies(spark, texts):
     long = {100 + k: sentences(300 + k, 20) for k in range(4)}
     looser = {k + 10: " ".join("changed" if i in (20, 50, 80) else w for i, w in enumerate(text.split())) for k, text in long.items()}
