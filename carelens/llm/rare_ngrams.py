@@ -19,7 +19,7 @@ from carelens.llm.frames import saved
 from carelens.llm.words import blocks, signed
 
 SLOTS = 1 << 27  # bits of the filter of shared n-grams; more n-grams than that make it let more documents through
-COUNTED_BYTES = 8 << 20
+COUNTED_BYTES = 2 << 20
 
 
 def count_ngrams(sets_of):
