@@ -15,7 +15,6 @@ from __future__ import annotations
 import hashlib
 import heapq
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import batched, groupby, pairwise
 
 import pyarrow as pa
@@ -81,7 +80,6 @@ def derive(layers: list, start: int, insertions: list = INSERTIONS, to_goal: boo
     return final
 
 
-@lru_cache(10_000)
 def ways_past(initial: str, usable: bool, cut_off: bool, copies: int) -> list:
     """How a turn and its adjacent copies can be edited in each state; copies and unusable turns must go."""
     ways = [[(state, DELETE * copies, "D" * copies)] for state in range(4)]
