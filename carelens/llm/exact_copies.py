@@ -26,7 +26,7 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 COPIES_PER_SALT = 1000
-LOCATOR = ["file", "row"]
+LOCATOR = ["_in_file", "_at_row"]
 
 
 def sha256(text: Column) -> Column:
@@ -34,7 +34,7 @@ def sha256(text: Column) -> Column:
 
 
 def keep_latest(arrivals: DataFrame, folder: str) -> DataFrame:
-    """Run the stream ``arrivals`` (``doc_id``, ``digest``, ``file``, ``row``) to its end.
+    """Run the stream ``arrivals`` (``doc_id``, ``digest``, ``_in_file``, ``_at_row``) to its end.
 
     Returns one row per digest: ``digest``, ``keep`` (the largest doc_id with its
     locator) and ``group_size``. Progress and state stay in ``folder``; a stream that
@@ -62,7 +62,7 @@ def keep_latest(arrivals: DataFrame, folder: str) -> DataFrame:
 
 def with_locator(docs: DataFrame) -> DataFrame:
     """Add the file and row that each document is read from; a frame that isn't read from files is written to some first."""
-    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+    place = [F.col("_metadata.file_path").alias(LOCATOR[0]), F.col("_metadata.row_index").alias(LOCATOR[1])]
     try:
         return docs.select("*", *place)
     except AnalysisException:
@@ -70,11 +70,11 @@ def with_locator(docs: DataFrame) -> DataFrame:
 
 
 def assign_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256, files_per_batch: int = 1000) -> DataFrame:
-    """One row per document: ``doc_id``, ``file``, ``row``, ``keep`` (struct of the same three) and ``group_size``.
+    """One row per document: ``doc_id``, ``_in_file``, ``_at_row``, ``keep`` (struct of the same three) and ``group_size``.
 
     Texts are equal when their bytes are; null counts as empty. Of equal texts the
     row with the largest doc_id stays; of rows that repeat it, the last one. ``docs``
-    needs the columns ``doc_id``, ``text``, ``file`` and ``row``.
+    needs the columns ``doc_id``, ``text``, ``_in_file`` and ``_at_row``.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *LOCATOR).withColumn("digest", digest(F.col("text")))

@@ -113,7 +113,8 @@ class WordIds:
         after = np.append(0, np.cumsum(length))
         ids = self.ids[np.arange(after[-1], dtype=np.int32) + np.repeat((self.starts[at] - after[:-1]).astype(np.int32), length)]
         bounds = after[split.offsets.to_numpy()]
-        special = pc.match_substring(texts, "<|").to_pylist()  # perhaps a special token, which is matched before all else
+        # Encoded whole: texts with what may be a special token, matched before all else, or with a letter that becomes two in lower case.
+        special = pc.match_substring_regex(texts, r"<\||İ").to_pylist()
         for k, whole in enumerate(special):
             yield np.array(self.tokenizer.encode(texts[k].as_py(), add_special_tokens=False).ids, np.uint32) if whole else ids[bounds[k] : bounds[k + 1]]
 

@@ -31,7 +31,7 @@ def texts() -> dict[int, str | None]:
     near = {20 + k: base[0].replace(base[0].split()[k * 9], "changed", 1) for k in range(6)}
     shared = sentences(99, 9)
     mixed = {40 + k: f"{sentences(50 + k, 4)} {shared} {sentences(60 + k, 3)}" for k in range(3)}
-    odd = {70: None, 71: "", 72: "  \n", 73: "one", 74: "ONE", 75: "two words", 76: "long " * 30_000, 77: "x" * 200_000, 78: "Ünïcödé 漢字 12.5%"}
+    odd = {70: None, 71: "", 72: "  \n", 73: "one", 74: "ONE", 75: "two words", 76: "long " * 30_000, 77: "x" * 200_000, 78: "Ünïcödé 漢字 12.5%", 79: "İZMİR BELEDİYESİ, Türkiye"}
     return base | near | mixed | odd | {80: base[3], 81: base[3], 82: base[3]}
 
 
@@ -127,6 +127,12 @@ def test_one_row_of_each_text_stays(spark, empty):
     assert exact_copies.drop_exact_copies(spark, empty, "").count() == 0
 
 
+def test_copies_go_whatever_other_columns_are_called(spark):
+    rows = [(1, "same", "a", 0), (2, "same", "b", 0), (3, "other", None, None)]
+    found = exact_copies.drop_exact_copies(spark, spark.createDataFrame(rows, "doc_id long, text string, file string, row int"), "")
+    assert found.columns == ["doc_id", "text", "file", "row"] and {tuple(r) for r in found.collect()} == set(rows[1:])
+
+
 def test_packing_round_trip(docs, texts, empty):
     from tokenizers import Tokenizer
 
