@@ -7,8 +7,8 @@ Exact, in three steps that never form all pairs:
    Where sets may differ so much that segments get short, their rarest n-grams take
    the place of segments.
 2. Inside a group, an inverted index answers T-occurrence searches with
-   DivideSkip: short lists are merged on a heap, long ones are probed by binary
-   search, and the sets that reach the required overlap are checked exactly.
+   DivideSkip: short lists are merged, long ones are probed by binary search, and
+   the sets that reach the required overlap are checked exactly.
 3. Links become connected components.
 
 Groups too large for one task are first compared with one pivot set. Only the sets
@@ -17,11 +17,9 @@ that the pivot doesn't link are then searched, in blocks, against the whole grou
 
 from __future__ import annotations
 
-import heapq
 import math
 from functools import partial
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +28,7 @@ from pyspark.sql import functions as F
 
 from carelens.llm.frames import read_table, saved
 from carelens.llm.graph import connected_components
-from carelens.llm.rare_ngrams import rarest_ngrams
+from carelens.llm.rare_ngrams import likely_alike, rarest_ngrams
 from carelens.llm.words import blocks, mix, signed, words_of
 
 NGRAM = 3
@@ -123,7 +121,11 @@ def describe_sets(ngram: int, percent: int | None):
 
 
 class Index:
-    """Inverted lists over some sets, for T-occurrence searches."""
+    """Inverted lists over some sets, for T-occurrence searches.
+
+    N-grams that most of the sets hold have the longest lists. They are kept by the sets that
+    lack them instead, so many variants of one text don't make each other's searches slow.
+    """
 
     def __init__(self, sets: list[np.ndarray], members: np.ndarray):
         self.members, self.sizes = members, np.array([len(sets[i]) for i in members])
@@ -132,6 +134,26 @@ class Index:
         order = np.argsort(tokens, kind="stable")
         self.tokens, first = np.unique(tokens[order], return_index=True)
         self.owner, self.first = owner[order], np.append(first, len(order))
+        held = np.diff(self.first)
+        common = held * 2 > len(members)
+        self.common = np.where(common, np.cumsum(common) - 1, -1)
+        has = np.zeros((int(common.sum()), len(members)), bool)
+        has[np.repeat(self.common[common], held[common]), self.owner[np.repeat(common, held)]] = True
+        lacked, self.lacking = np.nonzero(~has)
+        self.lacked = np.searchsorted(lacked, np.arange(len(has) + 1))
+        self.common_held = has.sum(0)
+
+    def count(self, lists: list[np.ndarray]) -> np.ndarray:
+        return np.bincount(np.concatenate(lists), minlength=len(self.members)) if lists else np.zeros(len(self.members), np.int64)
+
+    def common_overlap(self, wanted: np.ndarray) -> np.ndarray:
+        """How many of some common n-grams each set holds, from the lists of those wanted or of those not, whichever are fewer."""
+        inside = np.zeros(len(self.lacked) - 1, bool)
+        inside[wanted] = True
+        few = len(wanted) * 2 <= len(inside)
+        chosen = np.flatnonzero(inside == few)
+        held = len(chosen) - self.count([self.lacking[self.lacked[k] : self.lacked[k + 1]] for k in chosen])
+        return held if few else self.common_held - held
 
     def search(self, query: np.ndarray, percent: int) -> np.ndarray:
         """The indexed sets with 100 * intersection >= percent * union."""
@@ -141,12 +163,14 @@ class Index:
         hit = at[self.tokens[at] == query]
         if len(hit) < need:
             return self.members[:0]
-        lists = sorted((self.owner[self.first[k] : self.first[k + 1]] for k in hit), key=len)
-        long = min(need - 1, int(need / (0.0085 * math.log2(len(lists[-1]) + 1) + 1)))
-        short = lists[: len(lists) - long]
-        merged = ((x, sum(1 for _ in same)) for x, same in groupby(heapq.merge(*(x.tolist() for x in short))))
-        found = np.array([x for x in merged if x[1] >= need - long], np.int64).reshape(-1, 2)
-        who, overlap = found[:, 0], found[:, 1]
+        common = self.common[hit]
+        lists = sorted((self.owner[self.first[k] : self.first[k + 1]] for k in hit[common < 0]), key=len)
+        common = common[common >= 0]
+        left_over = need - len(common)  # what the other lists must give at least
+        long = max(0, min(left_over - 1, int(left_over / (0.0085 * math.log2(len(lists[-1]) + 1) + 1)))) if lists else 0
+        overlap = self.common_overlap(common) + self.count(lists[: len(lists) - long])
+        who = np.flatnonzero(overlap >= need - long)
+        overlap = overlap[who]
         for left, longer in zip(range(long, 0, -1), lists[len(lists) - long :], strict=True):
             if not len(who):
                 break
@@ -225,7 +249,11 @@ def link_documents(docs: DataFrame, ngram: int = NGRAM, percent: int = PERCENT,
     distinct = saved(sets.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("node")).where("node IS NOT NULL"))
 
     # Coarse groups: sets that share a segment or one of their rarest n-grams.
-    signed_sets = saved(rarest_ngrams(docs, partial(ngram_sets, ngram=ngram), percent)) if by_rare else sets.select("doc_id", F.explode("signatures").alias("signature"))
+    if by_rare:
+        docs, shared_ngrams = likely_alike(docs, sets, partial(ngram_sets, ngram=ngram), percent)
+        signed_sets = saved(rarest_ngrams(docs, shared_ngrams, partial(ngram_sets, ngram=ngram), percent))
+    else:
+        signed_sets = sets.select("doc_id", F.explode("signatures").alias("signature"))
     segments = signed_sets.join(distinct.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").select("signature", F.col("doc_id").alias("node"))
     shared = segments.groupBy("signature").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     coarse = connected_components(segments.join(shared, "signature").where("node > low").select(F.col("node").alias("a"), F.col("low").alias("b")).distinct())

@@ -2,8 +2,9 @@
 
 Order all n-grams from rare to common. Two sets that share a given part of their members then
 share one among the first few of each: with 80 %, among the first fifth and one more. N-grams that stand in a
-single document come first, so a document with more than a fifth of such n-grams is like no other
-and drops out before anything about it is shuffled.
+single document come first, so a document with more than a fifth of such n-grams is like no other.
+To find these documents, the count of each n-gram carries the doc_id of a holder along: when the
+count ends at one, that document has an n-gram of its own. A part of the n-grams is enough to tell.
 """
 
 from __future__ import annotations
@@ -18,63 +19,60 @@ from pyspark.sql import functions as F
 from carelens.llm.frames import saved
 from carelens.llm.words import blocks, signed
 
-SLOTS = 1 << 27  # bits of the filter of shared n-grams; more n-grams than that make it let more documents through
 COUNTED_BYTES = 2 << 20
 
 
-def count_ngrams(sets_of):
-    """How many texts of a block hold each n-gram."""
+def count_ngrams(sets_of, percent: int):
+    """How many texts of a block hold each n-gram, and a holder of some of them.
+
+    Holders are named for 5/3 of the part of its n-grams that a document may have for itself alone.
+    """
+    named = np.uint64(min(300, 5 * (100 - percent)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, most=COUNTED_BYTES):
             sets = sets_of(batch.column("text"))
-            tokens, count = np.unique(np.concatenate(sets), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(signed(tokens)), pa.array(count.astype(np.int32))], ["token", "holders"])
+            tokens, first, count = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+            row = np.searchsorted(np.cumsum([len(x) for x in sets]), first, "right")
+            holder = batch.column("doc_id").take(pa.array(row, pa.int64(), mask=tokens % np.uint64(300) >= named))
+            yield pa.RecordBatch.from_arrays([pa.array(signed(tokens)), pa.array(count.astype(np.int32)), holder], ["token", "holders", "holder"])
 
     return run
 
 
-def shared_filter(shared: DataFrame) -> np.ndarray:
-    """One bit for each slot that holds a shared n-gram: SLOTS bits, whatever the size of the corpus."""
-    slot = F.pmod("token", F.lit(SLOTS)) + 1
-    parts = shared.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    found = np.zeros(SLOTS // 8, np.uint8)
-    for r in parts.collect():
-        bits = np.frombuffer(bytes(r.bits), np.uint8)
-        found[(r.part - 1) * 4096 : (r.part - 1) * 4096 + len(bits)] = bits
-    return found
-
-
-def likely_ngrams(sets_of, percent: int, bits: np.ndarray):
-    """The n-grams that others may hold, for texts that have enough of them to be like another text."""
+def ngrams_of(sets_of, percent: int):
+    """All n-grams of each text, and how many of them texts like it may lack."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            rows, rare, spare, tokens = [], [], [], []
-            for row, own in enumerate(sets_of(batch.column("text"))):
-                slot = own & np.uint64(SLOTS - 1)
-                likely = own[(bits[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
-                most = len(own) - -(-len(own) * percent // 100)
-                if len(own) and len(own) - len(likely) <= most:
-                    rows.append(row), rare.append(len(own) - len(likely)), spare.append(most), tokens.append(likely)
-            ends = pa.array(np.append(0, np.cumsum([len(t) for t in tokens])).astype(np.int32))
-            values = pa.array(signed(np.concatenate([np.zeros(0, np.uint64), *tokens])))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(rare, pa.int32()), pa.array(spare, pa.int32()), pa.ListArray.from_arrays(ends, values)],
-                ["doc_id", "rare", "spare", "tokens"])
+            sets = sets_of(batch.column("text"))
+            ends = pa.array(np.append(0, np.cumsum([len(x) for x in sets])).astype(np.int32))
+            spare = pa.array([len(x) - -(-len(x) * percent // 100) for x in sets], pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), spare, pa.ListArray.from_arrays(ends, pa.array(signed(np.concatenate(sets))))], ["doc_id", "spare", "tokens"])
 
     return run
 
 
-def rarest_ngrams(docs: DataFrame, sets_of, percent: int) -> DataFrame:
-    """``doc_id`` and ``signature``: any two documents (``doc_id``, ``text``) whose sets are alike have one in common.
+def likely_alike(docs: DataFrame, sets: DataFrame, sets_of, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The documents that may be like another one, and all n-grams that several hold (``token``, ``holders``).
 
-    ``sets_of`` gives the distinct n-gram hashes of each text of an Arrow array.
+    ``sets_of`` gives the distinct n-gram hashes of each text of an Arrow array, ``sets`` their
+    number (``doc_id``, ``n_shingles``). Rows that repeat a doc_id all stay.
     """
-    counts = docs.select("text").mapInArrow(count_ngrams(sets_of), "token long, holders int")
-    shared = saved(counts.groupBy("token").agg(F.sum("holders").alias("holders")).where("holders > 1"))
-    likely = docs.mapInArrow(likely_ngrams(sets_of, percent, shared_filter(shared)), "doc_id long, rare int, spare int, tokens array<long>")
-    held = saved(likely.withColumn("row", F.monotonically_increasing_id())).select("row", "doc_id", "rare", "spare", F.explode("tokens").alias("token")).join(shared, "token", "left")
+    counts = docs.mapInArrow(count_ngrams(sets_of, percent), "token long, holders int, holder long")
+    totals = counts.groupBy("token").agg(F.sum("holders").alias("holders"), F.min("holder").alias("holder"))
+    several = F.col("holders") > 1
+    totals = saved(totals.where(several | F.col("holder").isNotNull()).select(F.when(several, F.col("token")).alias("token"), "holders", F.when(~several, F.col("holder")).alias("holder")))
+    own = totals.where("holder IS NOT NULL").groupBy(F.col("holder").alias("doc_id")).agg(F.count("*").alias("own"))
+    spare = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
+    rows = sets.where("n_shingles > 0").groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(spare).alias("spare"))
+    likely = rows.join(own, "doc_id", "left").where("rows > 1 OR own IS NULL OR own <= spare").select("doc_id")
+    return saved(docs.join(likely, "doc_id", "left_semi")), totals.where("token IS NOT NULL").select("token", "holders")
+
+
+def rarest_ngrams(docs: DataFrame, shared: DataFrame, sets_of, percent: int) -> DataFrame:
+    """``doc_id`` and ``signature``: any two documents (``doc_id``, ``text``) whose sets are alike have one in common."""
+    rows = saved(docs.mapInArrow(ngrams_of(sets_of, percent), "doc_id long, spare int, tokens array<long>").withColumn("row", F.monotonically_increasing_id()))
+    held = rows.select("row", "doc_id", "spare", F.explode("tokens").alias("token")).join(shared, "token", "left")
     place = F.row_number().over(Window.partitionBy("row").orderBy(F.asc_nulls_first("holders"), "token"))
-    first = held.withColumn("place", place).where("place + rare <= spare + 1 AND holders IS NOT NULL")
-    return first.select("doc_id", F.col("token").alias("signature"))
+    return held.withColumn("place", place).where("place <= spare + 1 AND holders IS NOT NULL").select("doc_id", F.col("token").alias("signature"))
