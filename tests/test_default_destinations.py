@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from carelens.plans import warehouse
+from carelens.plans import marts, warehouse
 from carelens.streaming import jobs
 
 
@@ -34,6 +34,7 @@ def below_shared_folder(spark, places: list[str]) -> bool:
 
 @pytest.mark.parametrize("job", [
     warehouse.build_analysis_warehouse,
+    marts.build_star_schema,
 ])
 def test_jobs_write_to_the_shared_folder(spark, data_root, places, job):
     with pytest.raises(Stopped):
