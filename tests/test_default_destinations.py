@@ -35,6 +35,7 @@ def below_shared_folder(spark, places: list[str]) -> bool:
 @pytest.mark.parametrize("job", [
     warehouse.build_analysis_warehouse,
     marts.build_star_schema,
+    jobs.encounters_incremental_merge,
 ])
 def test_jobs_write_to_the_shared_folder(spark, data_root, places, job):
     with pytest.raises(Stopped):
