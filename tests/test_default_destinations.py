@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from carelens.plans import marts, warehouse
+from carelens.plans import marts, quality, warehouse
 from carelens.streaming import jobs
 
 
@@ -36,6 +36,7 @@ def below_shared_folder(spark, places: list[str]) -> bool:
     warehouse.build_analysis_warehouse,
     marts.build_star_schema,
     jobs.encounters_incremental_merge,
+    quality.constraint_audit,
 ])
 def test_jobs_write_to_the_shared_folder(spark, data_root, places, job):
     with pytest.raises(Stopped):
