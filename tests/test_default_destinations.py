@@ -37,6 +37,7 @@ def below_shared_folder(spark, places: list[str]) -> bool:
     marts.build_star_schema,
     jobs.encounters_incremental_merge,
     quality.constraint_audit,
+    marts.export_demographic_marts,
 ])
 def test_jobs_write_to_the_shared_folder(spark, data_root, places, job):
     with pytest.raises(Stopped):
