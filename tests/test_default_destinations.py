@@ -38,6 +38,7 @@ def below_shared_folder(spark, places: list[str]) -> bool:
     jobs.encounters_incremental_merge,
     quality.constraint_audit,
     marts.export_demographic_marts,
+    marts.export_utilization_marts,
 ])
 def test_jobs_write_to_the_shared_folder(spark, data_root, places, job):
     with pytest.raises(Stopped):
