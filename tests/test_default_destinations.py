@@ -39,6 +39,7 @@ def below_shared_folder(spark, places: list[str]) -> bool:
     quality.constraint_audit,
     marts.export_demographic_marts,
     marts.export_utilization_marts,
+    marts.export_financial_marts,
 ])
 def test_jobs_write_to_the_shared_folder(spark, data_root, places, job):
     with pytest.raises(Stopped):
