@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from carelens.plans import marts, quality, warehouse
+from carelens.plans import marts, measurements, quality, warehouse
 from carelens.streaming import jobs
 
 
@@ -40,6 +40,7 @@ def below_shared_folder(spark, places: list[str]) -> bool:
     marts.export_demographic_marts,
     marts.export_utilization_marts,
     marts.export_financial_marts,
+    measurements.fact_measurements,
 ])
 def test_jobs_write_to_the_shared_folder(spark, data_root, places, job):
     with pytest.raises(Stopped):
