@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from carelens.plans import marts, measurements, quality, warehouse
+from carelens.plans import loading, marts, measurements, quality, warehouse
+from carelens.sources.schemas import EXTRACTS, SCHEMAS
 from carelens.streaming import jobs
 
 
@@ -46,3 +47,11 @@ def test_jobs_write_to_the_shared_folder(spark, data_root, places, job):
     with pytest.raises(Stopped):
         job(spark, f"{data_root}/sf0.001")
     assert below_shared_folder(spark, places)
+
+
+def test_csv_exports_are_loaded_to_the_shared_folder(spark, places, tmp_path):
+    for name in EXTRACTS:
+        (tmp_path / f"{name}.csv").write_text(",".join(SCHEMAS[name].names) + "\n")
+    with pytest.raises(Stopped):
+        loading.load_csv_extracts(spark, str(tmp_path))
+    assert below_shared_folder(spark, places)
