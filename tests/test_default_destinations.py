@@ -42,6 +42,7 @@ def below_shared_folder(spark, places: list[str]) -> bool:
     marts.export_utilization_marts,
     marts.export_financial_marts,
     measurements.fact_measurements,
+    quality.load_raw_extracts,
 ])
 def test_jobs_write_to_the_shared_folder(spark, data_root, places, job):
     with pytest.raises(Stopped):
