@@ -44,6 +44,7 @@ def below_shared_folder(spark, places: list[str]) -> bool:
     measurements.fact_measurements,
     quality.load_raw_extracts,
     jobs.readmission_events_stream,
+    jobs.utilization_monthly_stream,
 ])
 def test_jobs_write_to_the_shared_folder(spark, data_root, places, job):
     with pytest.raises(Stopped):
