@@ -7,10 +7,9 @@ compared. A large benchmark gets several spaces of few items each, so short reph
 items stand out in it as they do in a small one. Passages near an item are then checked on their words: how much of the item
 stands there in order, and whether its answer does.
 
-The space is fitted on a bounded sample of documents; the word counts behind its weights and
-the search itself cover all of them. Items of few words have no passage of their own to
-compare, so they are also looked up word for word. Each character of a script that is
-written without spaces counts as a word.
+Word counts, latent spaces and the search all cover every document. Items of few words have
+no passage of their own to compare, so they are also looked up word for word. Each character
+of a script that is written without spaces counts as a word.
 """
 
 from __future__ import annotations
@@ -41,7 +40,6 @@ SOME_WORDS, ANSWER = 0.5, 0.8  # or with the answer
 SHORT_ITEM = 12  # items of up to so many words are also looked up word for word
 LEAST_REPHRASED = 8  # of fewer words, only the item itself is a leak: some of them in order stand in many clean texts
 LONG_ITEM = 64  # longer ones are compared in sections as long as a passage
-FIT_DOCUMENTS = 10_000  # about so many documents shape the latent spaces
 ITEMS_PER_SEARCH = 2000
 ITEMS_PER_SPACE = 100  # fewer than RANK, so that a space tells all its items apart
 
@@ -57,11 +55,21 @@ class Items:
     filter: np.ndarray
 
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of the vocabulary's words, and which ones they are."""
-        at = np.flatnonzero(self.filter[(words.hash & np.uint64(0xFFFFF)).astype(np.int64)])
-        place = np.minimum(np.searchsorted(self.vocabulary, words.hash[at]), len(self.vocabulary) - 1)
-        same = self.vocabulary[place] == words.hash[at]
-        return at[same], place[same]
+        return find_known(self.vocabulary, self.filter, words)
+
+
+def filter_of(vocabulary: np.ndarray) -> np.ndarray:
+    seen = np.zeros(1 << 20, bool)
+    seen[(vocabulary & np.uint64(0xFFFFF)).astype(np.int64)] = True
+    return seen
+
+
+def find_known(vocabulary: np.ndarray, seen: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of a vocabulary's words, and which ones they are."""
+    at = np.flatnonzero(seen[(words.hash & np.uint64(0xFFFFF)).astype(np.int64)])
+    place = np.minimum(np.searchsorted(vocabulary, words.hash[at]), len(vocabulary) - 1)
+    same = vocabulary[place] == words.hash[at]
+    return at[same], place[same]
 
 
 UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
@@ -92,9 +100,7 @@ def read_items(rows: list) -> Items:
     texts = [r["text"] for r in rows]
     words, answers = split(texts), split([answer_of(x) for x in texts])
     vocabulary = np.unique(np.concatenate(words))
-    seen = np.zeros(1 << 20, bool)
-    seen[(vocabulary & np.uint64(0xFFFFF)).astype(np.int64)] = True
-    return Items([r["item_id"] for r in rows], words, answers, vocabulary, seen)
+    return Items([r["item_id"] for r in rows], words, answers, vocabulary, filter_of(vocabulary))
 
 
 def steps_of(words: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,11 +127,10 @@ def count_words(items: Items):
     return run
 
 
-def passage_vectors(items: Items, table: np.ndarray, telling: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def passage_vectors(space: Space, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Vectors of all passages with enough telling words: first step, vector, and the first step of each text."""
-    at, word = items.find(words)
-    keep = telling[word]
-    at, word = at[keep], word[keep]
+    table = space.table
+    at, word = space.find(words)
     step, first = steps_of(words, at)
     if not len(step):
         return step, np.zeros((0, table.shape[1]), np.float32), first
@@ -151,6 +156,16 @@ class Space:
     weights: np.ndarray
     table: np.ndarray | None = None
 
+    def __post_init__(self):
+        self.places = np.flatnonzero(self.telling)
+        self.known = self.items.vocabulary[self.places]
+        self.filter = filter_of(self.known)
+
+    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the telling words, and which words of the vocabulary they are."""
+        at, word = find_known(self.known, self.filter, words)
+        return at, self.places[word]
+
     def random(self, width: int, seed: int = 11) -> np.ndarray:
         return np.random.default_rng(seed).normal(size=(len(self.weights), width)).astype(np.float32)
 
@@ -167,7 +182,7 @@ def sketch(spaces: list[Space], width: int):
         for batch in blocks(batches):
             words = item_words(batch.column("text"))
             for space, probe, total in zip(spaces, probes, totals, strict=True):
-                at, word = space.items.find(words)
+                at, word = space.find(words)
                 step, _ = steps_of(words, at)
                 order = np.argsort(word, kind="stable")
                 if len(step):
@@ -265,7 +280,7 @@ def search(spaces: list[Space], short: ShortItems):
             whole = {(t, short.items.ids[i]): (1.0, 1.0, 1.0, place - int(bounds[t])) for t, i, place in short.find(words)}
             for space, (owner, target) in zip(spaces, targets, strict=True):
                 items, best = space.items, {}
-                step, vectors, first = passage_vectors(items, space.table, space.telling, words)
+                step, vectors, first = passage_vectors(space, words)
                 cosine = vectors @ target.T / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
                 for passage, section in zip(*np.nonzero(cosine >= COSINE), strict=True):
                     text, item = int(np.searchsorted(first, step[passage], "right")) - 1, int(owner[section])
@@ -331,10 +346,8 @@ def search_block(docs: DataFrame, rows: list) -> DataFrame:
     short = ShortItems(every, counts)
 
     width = RANK + SPARE
-    size = docs.count()
-    sample = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(1, size // FIT_DOCUMENTS))) == 0)
     totals = [np.zeros((len(x.weights), width), np.float32) for x in spaces]
-    parts = sample.select("text").mapInArrow(sketch(spaces, width), "space int, first int, part binary")
+    parts = docs.select("text").mapInArrow(sketch(spaces, width), "space int, first int, part binary")
     for row in parts.groupBy("space", "first").applyInArrow(add_parts, "space int, first int, part binary").collect():
         totals[row["space"]][row["first"] : row["first"] + SLICE] = np.frombuffer(row["part"], np.float32).reshape(-1, width)
     for space, total in zip(spaces, totals, strict=True):

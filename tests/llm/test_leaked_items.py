@@ -47,3 +47,31 @@ def test_corpus_loses_rows_with_items_whatever_their_ids(spark, benchmark_folder
     rows = [(None, leak, "a"), (None, "a clean text", "b"), (4, leak, "c"), (4, "another clean one", "d"), (5, None, None), (6, "", "e")]
     kept = decontamination.drop_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string, item_id string"), benchmark_folder)
     assert kept.columns == ["doc_id", "text", "item_id"] and {tuple(r) for r in kept.collect()} == {rows[1], rows[3], rows[4], rows[5]}
+
+
+@pytest.fixture
+def fitted_on(spark, monkeypatch):
+    """Counts the documents that shape the latent spaces."""
+    seen, sketch = spark.sparkContext.accumulator(0), decontamination.sketch
+
+    def counting(spaces, width):
+        run = sketch(spaces, width)
+
+        def count(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+
+        return lambda batches: run(count(batches))
+
+    monkeypatch.setattr(decontamination, "sketch", counting)
+    return seen
+
+
+def many_documents(spark):
+    return spark.range(20_000).selectExpr("id AS doc_id", "concat('they cross the bridge at dawn ', id) AS text")
+
+
+def test_every_document_shapes_the_latent_spaces(spark, benchmark_folder, fitted_on):
+    decontamination.find_leaks(many_documents(spark), spark.read.parquet(f"{benchmark_folder}/benchmark.parquet"))
+    assert fitted_on.value == 20_000
