@@ -75,3 +75,8 @@ def many_documents(spark):
 def test_every_document_shapes_the_latent_spaces(spark, benchmark_folder, fitted_on):
     decontamination.find_leaks(many_documents(spark), spark.read.parquet(f"{benchmark_folder}/benchmark.parquet"))
     assert fitted_on.value == 20_000
+
+
+def test_every_document_of_a_corpus_shapes_the_latent_spaces(spark, benchmark_folder, fitted_on):
+    decontamination.drop_leaks(spark, many_documents(spark), benchmark_folder)
+    assert fitted_on.value == 20_000
