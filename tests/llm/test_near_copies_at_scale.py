@@ -50,3 +50,16 @@ def test_documents_with_enough_ngrams_of_their_own_are_not_compared(spark):
     likely, _ = likely_alike(docs.coalesce(3), sets, sets_of, 80)
     found = {r.doc_id for r in likely.collect()}
     assert {*range(5), 7, *copies} <= found and len(found) < 60
+
+
+def test_only_ngrams_of_documents_that_may_be_alike_are_kept(spark):
+    phrase = " ".join(f"p{i}" for i in range(8))
+    texts = {n: " ".join([phrase, *(f"{n}_{k}" for k in range(60))]) for n in range(20)}
+    texts |= {100: texts[0] + " end"}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    sets_of = lambda texts: near_copies.ngram_sets(texts, 5)
+    sets = docs.mapInArrow(near_copies.describe_sets(5, None), "doc_id long, n_shingles long, key_a long, key_b long, signatures array<long>")
+    likely, shared = likely_alike(docs, sets, sets_of, 80)
+    assert {r.doc_id for r in likely.collect()} == {0, 100}
+    kept = {r.token: r.holders for r in shared.collect()}
+    assert kept == dict.fromkeys(sets_of(pa.array([texts[0]]))[0].view(np.int64).tolist(), 2)
