@@ -4,10 +4,11 @@ A run of twenty words that occurs more than once in the corpus is repeated. The
 occurrence, by doc_id and place, stays, and words that any other one covers are removed,
 wherever sentences begin or end.
 
-Hashing all runs of a corpus would take several times its space. So shorter runs are
-looked at first, and of those only the ones with the smallest hash among their neighbours.
-The choice depends on the words alone, and every run of twenty words holds a chosen one. Whole
-runs are then hashed only around chosen ones that occur more than once.
+Runs overlap, so a row for each would take many times the corpus's space. Neighbours are kept
+together instead: every run has an anchor, the shorter run inside it with the smallest hash, and
+neighbours mostly share theirs. The choice depends on the words alone, so equal runs have equal
+anchors, and such a stretch of runs is compared only with others that have its anchor. Equal
+stretches are settled at once; only where stretches differ are their runs compared one by one.
 """
 
 from __future__ import annotations
@@ -16,104 +17,127 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelens.llm.frames import read_table, saved
-from carelens.llm.words import blocks, mix, powers, signed, words_of
+from carelens.llm.frames import read_table
+from carelens.llm.words import blocks, buffer_of, mix, powers, signed, words_of
 
 LEAST_WORDS = 20
-SAMPLE_WORDS = 12  # length of the shorter runs
+ANCHOR_WORDS = 8
+RUN_BYTES = 6  # of a run's hash; runs are only compared with those of the same anchor
 
+STRETCHES = "anchor long, doc_id long, version int, place int, words int, runs binary"
 
-def chosen_runs(least: int, short: int):
-    """Runs of ``short`` words with the smallest hash in some run of ``least`` words: ``doc_id``, ``place`` of the first word, ``hash``."""
+
+def first_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A batch by ``doc_id`` and ``version``, each pair once."""
+    ids, versions = (batch.column(c).to_numpy() for c in ("doc_id", "version"))
+    order = np.lexsort((versions, ids))
+    new = np.append(True, (np.diff(ids[order]) != 0) | (np.diff(versions[order]) != 0))
+    return batch.take(pa.array(order[new]))
+
+
+def stretches(least: int, short: int):
+    """Runs of ``least`` words in stretches that share an anchor of ``short`` words, with the hashes of their runs.
+
+    Stretches that stand earlier in the same block of texts are known to be repeated. They come without hashes,
+    neighbours as one, so a passage that stands everywhere has few rows to compare.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+        for batch in map(first_rows, blocks(batches)):
             words = words_of(batch.column("text"))
             at, hashes = words.ngrams(short)
             width = least - short + 1
             if len(at) < width:
                 continue
             windows = np.lib.stride_tricks.sliding_window_view(hashes, width)
-            inside = words.text[at[: len(windows)]] == words.text[at[width - 1 :]]
-            # Equal hashes in a window all count, so the choice is the same in every text.
-            smallest = np.where(inside, windows.min(1), 0)
-            chosen = np.zeros(len(at), bool)
-            for k in range(width):
-                chosen[k : k + len(windows)] |= inside & (hashes[k : k + len(windows)] == smallest)
-            text = words.text[at[chosen]]
-            columns = [pa.array((at[chosen] - words.bounds()[text]).astype(np.int32)), pa.array(signed(hashes[chosen]))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), *columns], ["doc_id", "place", "hash"])
+            inside = np.flatnonzero(words.text[at[: len(windows)]] == words.text[at[width - 1 :]])
+            if not len(inside):
+                continue
+            begin, anchor = at[inside], inside + windows.argmin(1)[inside]
+            head = np.flatnonzero(np.append(True, np.diff(anchor) != 0))
+            count = np.diff(np.append(head, len(begin)))
+            scale, back = powers(len(words.hash))
+            total = np.append(np.uint64(0), np.cumsum(words.hash * scale))
+            hash_of = lambda start, stop: mix((total[stop] - total[start]) * back[start])
+
+            place, size = begin[head], count + least - 1
+            text = words.text[place]
+            _, first = np.unique(hash_of(place, place + size) ^ mix(count), return_index=True)
+            new = np.zeros(len(head), bool)
+            new[first] = True
+            old = np.flatnonzero(~new)
+            apart = np.append(True, (np.diff(old) > 1) | (np.diff(text[old]) != 0))[: len(old)]
+            opens, closes = old[apart], old[np.append(apart[1:], True)[: len(old)]]
+
+            rows = np.append(np.flatnonzero(new), opens)
+            ids, start = batch.column("doc_id").to_numpy()[text[rows]], place - words.bounds()[text]
+            spread = mix(mix(ids[new.sum() :].astype(np.uint64)) + start[opens].astype(np.uint64))
+            keys = hash_of(begin, begin + least)[np.repeat(new, count)].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :RUN_BYTES]
+            ends = np.append(0, np.cumsum(count[new]) * RUN_BYTES).astype(np.int32)
+            runs = pa.Array.from_buffers(pa.binary(), int(new.sum()), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(keys))])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(signed(np.append(hashes[anchor[head[new]]], spread))),
+                pa.array(ids),
+                batch.column("version").take(pa.array(text[rows])),
+                pa.array(start[rows].astype(np.int32)),
+                pa.array(np.append(size[new], place[closes] + size[closes] - place[opens]).astype(np.int32)),
+                pa.concat_arrays([runs, pa.nulls(len(opens), pa.binary())]),
+            ], ["anchor", "doc_id", "version", "place", "words", "runs"])
 
     return run
 
 
-def whole_runs(least: int, short: int):
-    """Runs of ``least`` words that hold a run at one of ``places``: ``doc_id``, ``a`` and ``b`` (two hashes), and the bytes ``start`` to ``stop`` it covers."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
-            words = words_of(batch.column("text"))
-            count, bounds = len(words.hash), words.bounds()
-            places = batch.column("places")
-            owner = np.repeat(np.arange(batch.num_rows), np.diff(places.offsets.to_numpy()))
-            hit = places.flatten().to_numpy() + bounds[owner]
-            real = hit < bounds[owner + 1]  # another row may share the doc_id and have a longer text
-            hit, owner = hit[real], owner[real]
-            near = np.bincount(np.maximum(hit - (least - short), bounds[owner]), minlength=count + 1) - np.bincount(hit + 1, minlength=count + 1)
-            begin = np.flatnonzero(np.cumsum(near)[:-1] > 0)
-            begin = begin[begin + least <= count]
-            begin = begin[words.text[begin] == words.text[begin + least - 1]]
-            stop = begin + least
-            scale, back = powers(count)
-            keys = []
-            for hashed in (words.hash, mix(words.hash ^ np.uint64(0x5DEECE66D))):
-                total = np.append(np.uint64(0), np.cumsum(hashed * scale))
-                keys.append(mix((total[stop] - total[begin]) * back[begin]))
-            text = words.text[begin]
-            follows = np.append(words.start, len(words.data))[stop]  # up to the next word, or the text's end
-            columns = [pa.array((x - words.offsets[text]).astype(np.int32)) for x in (words.start[begin], np.minimum(follows, words.offsets[text + 1]))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text)), *(pa.array(signed(k)) for k in keys), *columns], ["doc_id", "a", "b", "start", "stop"])
-
-    return run
+def repeated_words(parts: DataFrame, least: int) -> DataFrame:
+    """The words that repeated runs cover: ``doc_id``, ``version``, ``place`` of the first one and their number, ``words``."""
+    order = ["doc_id", "version", "place"]
+    # Rows of one document and place are the same occurrence, so they share a rank.
+    equal = F.rank().over(Window.partitionBy("anchor", "runs").orderBy(*order))
+    differing = F.count_if((F.col("nth") == 1) & F.col("runs").isNotNull()).over(Window.partitionBy("anchor"))
+    settled = F.col("runs").isNull() | (F.col("nth") > 1)
+    ranked = parts.repartition("anchor").withColumn("nth", equal).withColumn("differing", differing).where(settled | (F.col("differing") > 1))
+    whole = F.array(F.struct(F.lit(None).cast("binary").alias("run"), "place", "words"))
+    single = F.transform(F.sequence(F.lit(0), F.col("words") - least), lambda k: F.struct(
+        F.substring("runs", k * RUN_BYTES + 1, F.lit(RUN_BYTES)).alias("run"), (F.col("place") + k).alias("place"), F.lit(least).alias("words")))
+    pieces = ranked.select("anchor", "doc_id", "version", F.explode(F.when(settled, whole).otherwise(single)).alias("piece")).select("anchor", "doc_id", "version", "piece.*")
+    again = F.rank().over(Window.partitionBy("anchor", "run").orderBy(*order)) > 1
+    return pieces.withColumn("again", again).where("run IS NULL OR again").select(*order, "words")
 
 
 def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, removed = [], []
-        for text, ranges in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist(), strict=True):
-            cut = 0
-            if text is not None and ranges:
-                raw, kept, at = text.encode(), [], 0
-                for part in sorted(ranges, key=lambda x: x["start"]):
-                    kept.append(raw[at : max(at, part["start"])])
-                    cut += max(0, part["stop"] - max(at, part["start"]))
-                    at = max(at, part["stop"])
-                text = b"".join([*kept, raw[at:]]).decode()
-            texts.append(text)
-            removed.append(cut)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())], ["doc_id", "text", "removed_bytes"])
-
-
-def remove_repeated(docs: DataFrame, least: int = LEAST_WORDS, short: int = SAMPLE_WORDS) -> DataFrame:
+    """Texts without the words in ``ranges``, each with the white space after it."""
+    for batch in blocks(batches):
+        texts, ranges = batch.column("text"), batch.column("ranges")
+        words, (raw, offsets) = words_of(texts), buffer_of(texts)
+        packed = ranges.flatten().to_numpy()
+        row = np.repeat(np.arange(batch.num_rows), pc.fill_null(pc.list_value_length(ranges), 0).to_numpy())
+        begin = words.bounds()[row] + (packed >> 32)
+        edges = np.bincount(begin, minlength=len(words.hash) + 1) - np.bincount(begin + (packed & 0xFFFFFFFF), minlength=len(words.hash) + 1)
+        gone = np.flatnonzero(np.cumsum(edges)[:-1] > 0)
+        follows = np.minimum(np.append(words.start, len(raw))[gone + 1], offsets[words.text[gone] + 1])  # the next word, or the text's end
+        edges = np.bincount(words.start[gone], minlength=len(raw) + 1) - np.bincount(follows, minlength=len(raw) + 1)
+        kept = np.cumsum(edges)[:-1] == 0
+        ends = np.append(0, np.cumsum(kept))[offsets]
+        left = pa.Array.from_buffers(pa.large_string(), batch.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(raw[kept])]).cast(pa.string())
+        removed = np.diff(offsets) - np.diff(ends)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pc.if_else(pc.is_valid(texts), left, None), pa.array(removed)], ["doc_id", "text", "removed_bytes"])
+
+
+def remove_repeated(docs: DataFrame, least: int = LEAST_WORDS, short: int = ANCHOR_WORDS) -> DataFrame:
     """One row per document: ``doc_id``, ``text`` without repeated passages, ``removed_bytes``.
 
     A later copy of a whole document ends up empty. Null texts stay null; texts of fewer
     than ``least`` words stay as they are. Rows that repeat a doc_id with the same text
-    count as one document.
+    count as one document, those with another text as a document of their own.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    known = docs.where("doc_id IS NOT NULL")
-    chosen = saved(known.mapInArrow(chosen_runs(least, short), "doc_id long, place int, hash long"))
-    several = chosen.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    places = chosen.join(several, "hash", "left_semi").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    runs = saved(known.join(places, "doc_id").select("doc_id", "text", "places").mapInArrow(whole_runs(least, short), "doc_id long, a long, b long, start int, stop int"))
-    repeated = runs.groupBy("a", "b").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    covered = runs.join(repeated, ["a", "b"]).where(F.struct("doc_id", "start") != F.col("first"))
-    ranges = covered.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
-    return docs.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(cut_texts, "doc_id long, text string, removed_bytes long")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("version", F.hash("text"))
+    parts = docs.where("doc_id IS NOT NULL").mapInArrow(stretches(least, short), STRETCHES)
+    packed = F.shiftleft(F.col("place").cast("long"), 32) + F.col("words")
+    ranges = repeated_words(parts, least).groupBy("doc_id", "version").agg(F.collect_set(packed).alias("ranges"))
+    return docs.join(ranges, ["doc_id", "version"], "left").select("doc_id", "text", "ranges").mapInArrow(cut_texts, "doc_id long, text string, removed_bytes long")
 
 
 def without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from carelens.llm import decontamination, exact_copies, language, license_scan, near_copies, packing, repeated_passages, surrogates
 from carelens.llm.graph import connected_components
 from carelens.llm.words import NOT_SPACE, words_of
+from carelens.session import checkpoint_dir
 
 SCHEMA = "doc_id long, text string, lang string, component_id string"
 
@@ -190,6 +192,47 @@ def test_passages_are_found_wherever_they_stand(spark):
     assert {r.doc_id: r.text for r in found} == left
 
 
+def test_repeated_words_agree_with_a_plain_search(spark):
+    rng = random.Random(3)
+    source = [rng.choice("abc") for _ in range(300)] + ["a"] * 60 + ["b", "a"] * 40
+    rows = []
+    for k in range(200):
+        start = rng.randrange(len(source) - 30)
+        rows.append((k, " ".join(source[start : start + rng.randint(5, 120)] + [f"w{rng.randrange(50)}" for _ in range(rng.randrange(40))])))
+    first, left = {}, {}
+    for k, text in rows:
+        words = text.split()
+        gone = set()
+        for i in range(len(words) - 19):
+            if first.setdefault(tuple(words[i : i + 20]), (k, i)) != (k, i):
+                gone.update(range(i, i + 20))
+        left[k] = [w for i, w in enumerate(words) if i not in gone]
+    found = repeated_passages.remove_repeated(spark.createDataFrame(rows + rows[:50], "doc_id long, text string").repartition(7)).collect()
+    assert len(found) == 250 and all(r.text.split() == left[r.doc_id] for r in found)
+
+
+def test_texts_that_share_an_id_are_cut_apart(spark):
+    passage, other = (" ".join(f"{c}{k}" for k in range(40)) for c in "pq")
+    rows = [(0, passage), (1, f"x {passage} y"), (1, other)]
+    found = repeated_passages.remove_repeated(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.text) for r in found} == {(0, passage), (1, "x y"), (1, other)}
+
+
+def test_repeated_passages_take_little_disk(spark):
+    def used():
+        manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        folders = [d.getPath() for d in manager.localDirs()] + [spark.sparkContext.getCheckpointDir().removeprefix("file:")]
+        return sum(p.stat().st_size for folder in folders for p in Path(folder).rglob("*") if p.is_file())
+
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(1000)) for _ in range(500)]
+    docs = spark.createDataFrame([(k, f"{k} {texts[k % 500]}") for k in range(1500)], "doc_id long, text string")
+    checkpoint_dir(spark)
+    before = used()
+    repeated_passages.remove_repeated(docs).write.format("noop").mode("overwrite").save()
+    assert used() - before < 3 * 3 * sum(map(len, texts))
+
+
 def test_license_notices(spark, empty):
     rows = [(1, "x y. Released under the MIT License! MIT license", "", ""), (2, None, "", ""), (3, "Redistribution and use in source and in binary forms, with or without modification, are permitted", "", ""), (4, "Licensed under CC BY-NC 4.0.", "", "")]
     found = {r.doc_id: tuple(r)[1:] for r in license_scan.scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
